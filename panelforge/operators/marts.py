@@ -72,7 +72,7 @@ def time_evolution(silver: DataFrame) -> DataFrame:
     )
     keys = ["year", "state_code", "state_name", "region"]
     grouped = df.groupingSets([["year"], keys], *keys).agg(
-        F.grouping_id("state_code", "state_name", "region").alias("_g"),
+        F.grouping("state_code").alias("_g"),
         F.count_distinct("municipality_id").alias("municipalities_assessed"),
         F.avg("literacy_rate").alias("_avg"),
         F.max("_t_nat").alias("_nat"),

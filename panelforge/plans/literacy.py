@@ -12,9 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelforge.operators import clean, merge, quality
+from panelforge.operators import clean, marts, quality
+from panelforge.plans import gold as G
 from panelforge.plans import silver as S
-from panelforge.schema import LEVELS, SILVER_COLS
+from panelforge.schema import LEVELS
+from panelforge.sources import lake
 from panelforge.session import run_dir
 from panelforge.sources.tables import load_raw
 
@@ -93,8 +95,6 @@ def rejected_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def target_for_year(spark: SparkSession, root: str) -> DataFrame:
     """Each panel row's own-year target at the three levels."""
-    from panelforge.operators import marts
-
     p = panel(spark, root)
     return p.select("municipality_id", "year",
                     *[marts.target_for_year(lv).alias(f"target_{lv}") for lv in LEVELS])
@@ -139,11 +139,91 @@ def quality_report(spark: SparkSession, root: str) -> DataFrame:
 
 def silver_build(spark: SparkSession, root: str) -> DataFrame:
     """Gate and publish Silver; returns the published table read back."""
+    return published_silver(spark, root)[0]
+
+
+def published_silver(spark: SparkSession, root: str) -> tuple[DataFrame, str]:
+    """Build and publish Silver under a fresh run folder; returns it read back."""
     out = run_dir(spark, "silver")
     res = S.silver_build(conformed(spark, root), f"{out}/silver", f"{out}/rejected", f"{out}/reports")
     if not res.passed:
         raise S.QualityGateError(f"quality report failed: {res.report_path}")
-    return S.read_silver(spark, res.silver_path)
+    return S.read_silver(spark, res.silver_path), out
+
+
+# --- Gold ---------------------------------------------------------------------
+
+def _publish_mart(spark: SparkSession, root: str, name: str) -> DataFrame:
+    silver, out = published_silver(spark, root)
+    df = G.build_marts(silver)[name]
+    G.write_mart(df, f"{out}/gold", name)
+    return G.read_mart(spark, f"{out}/gold", name)
+
+
+def municipality_indicator(spark: SparkSession, root: str) -> DataFrame:
+    """Municipality indicator mart, written partitioned by year and state."""
+    return _publish_mart(spark, root, "municipality_indicator")
+
+
+def target_vs_result(spark: SparkSession, root: str) -> DataFrame:
+    """Results against own-year targets at three levels, written partitioned."""
+    return _publish_mart(spark, root, "target_vs_result")
+
+
+def time_evolution(spark: SparkSession, root: str) -> DataFrame:
+    """Yearly national and state summaries, written as one file."""
+    return _publish_mart(spark, root, "time_evolution")
+
+
+def level_series(spark: SparkSession, root: str) -> DataFrame:
+    return marts.level_series(marts.time_evolution(panel(spark, root)))
+
+
+def state_gap(spark: SparkSession, root: str) -> DataFrame:
+    return marts.state_gap(marts.target_vs_result(panel(spark, root)))
+
+
+def top_bottom_entities(spark: SparkSession, root: str) -> DataFrame:
+    return marts.top_bottom_entities(marts.municipality_indicator(panel(spark, root)))
+
+
+def state_ranking(spark: SparkSession, root: str) -> DataFrame:
+    return marts.state_ranking(marts.municipality_indicator(panel(spark, root)))
+
+
+def gold_build(spark: SparkSession, root: str) -> DataFrame:
+    """Publish Silver, then the three marts; one status row per mart."""
+    silver, out = published_silver(spark, root)
+    return G.status_frame(spark, G.gold_build(silver, f"{out}/gold"))
+
+
+def _registered(spark: SparkSession, root: str) -> tuple[DataFrame, str, str]:
+    silver, out = published_silver(spark, root)
+    G.gold_build(silver, f"{out}/gold")
+    db = "gold_" + out.rsplit("-", 1)[-1]
+    return G.register_marts(spark, f"{out}/gold", db), out, db
+
+
+def catalog_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Register the marts (twice, to show it is idempotent) and count them back."""
+    first, out, db = _registered(spark, root)
+    first.collect()
+    return G.register_marts(spark, f"{out}/gold", db)
+
+
+def sql_state_average(spark: SparkSession, root: str, year: int = 2024) -> DataFrame:
+    """Mean rate per state in one year over the registered mart (pruned to that year)."""
+    status, _, db = _registered(spark, root)
+    status.collect()
+    return spark.sql(G.state_average_sql(f"{db}.municipality_indicator"), args={"year": year})
+
+
+def typed_table_load(spark: SparkSession, root: str) -> DataFrame:
+    """target_vs_result from the catalog, else its path, with declared types."""
+    status, out, db = _registered(spark, root)
+    status.collect()
+    return lake.typed_load(spark, [f"{db}.target_vs_result", f"{out}/gold/target_vs_result"],
+                           G.MART_SCHEMAS["target_vs_result"])
 
 
-__all__ = [n for n in dir() if not n.startswith("_")] + ["SILVER_COLS", "merge"]
+__all__ = [n for n in dir() if not n.startswith("_")]

@@ -197,3 +197,69 @@ CHECK_FOREIGN_KEY = (
     "WHERE municipality_id IS NOT NULL)) AS failed_rows, count(*) FILTER (WHERE municipality_id IS NULL OR "
     "municipality_id NOT IN (SELECT municipality_id FROM mun WHERE municipality_id IS NOT NULL)) = 0 AS passed, "
     "(SELECT count(DISTINCT municipality_id) FROM mun) = 0 AS skipped FROM integrated")
+
+# --- Gold marts -------------------------------------------------------------------
+
+_MI_COLS = ("state_name, region, municipality_id, municipality_name, literacy_rate, avg_portuguese_score, "
+            "source, " + ", ".join(LEVEL_COLS) + ", year, state_code")
+MUNICIPALITY_INDICATOR = WITH_SILVER + f"SELECT {_MI_COLS} FROM silver"
+
+_TVR_CTE = (
+    ", tvr0 AS (SELECT *, "
+    + ", ".join(f"{_TARGET_CASE[lv]} AS target_{lv}" for lv in ("municipality", "state", "national"))
+    + " FROM silver), tvr AS (SELECT state_name, region, municipality_id, municipality_name, literacy_rate, "
+    "target_municipality, literacy_rate - target_municipality AS gap_municipality, target_state, "
+    "literacy_rate - target_state AS gap_state, target_national, literacy_rate - target_national AS gap_national, "
+    "literacy_rate - target_municipality >= 0 AS reached_target_municipality, year, state_code FROM tvr0) ")
+TARGET_VS_RESULT = WITH_SILVER + _TVR_CTE + "SELECT * FROM tvr"
+
+_TE_CTE = (
+    ", te0 AS (SELECT *, " + _TARGET_CASE["national"] + " AS t_nat, " + _TARGET_CASE["state"]
+    + " AS t_st FROM silver), te AS ("
+    "SELECT 'national' AS aggregation_level, year, CAST(NULL AS VARCHAR) AS state_code, "
+    "CAST(NULL AS VARCHAR) AS state_name, CAST(NULL AS VARCHAR) AS region, "
+    "count(DISTINCT municipality_id) AS municipalities_assessed, round_even(avg(literacy_rate), 2) "
+    "AS avg_literacy_rate, first(t_nat) FILTER (WHERE t_nat IS NOT NULL) AS literacy_target, "
+    "CAST(NULL AS DOUBLE) AS official_state_indicator_rate, "
+    "round_even(avg(literacy_rate) - first(t_nat) FILTER (WHERE t_nat IS NOT NULL), 2) AS gap "
+    "FROM te0 GROUP BY year UNION ALL "
+    "SELECT 'state', year, state_code, state_name, region, count(DISTINCT municipality_id), "
+    "round_even(avg(literacy_rate), 2), first(t_st) FILTER (WHERE t_st IS NOT NULL), "
+    "first(state_indicator_literacy_rate) FILTER (WHERE state_indicator_literacy_rate IS NOT NULL), "
+    "round_even(avg(literacy_rate) - first(t_st) FILTER (WHERE t_st IS NOT NULL), 2) "
+    "FROM te0 GROUP BY year, state_code, state_name, region) ")
+TIME_EVOLUTION = WITH_SILVER + _TE_CTE + "SELECT * FROM te"
+
+LEVEL_SERIES = (
+    WITH_SILVER + _TE_CTE + "SELECT aggregation_level AS series, CAST(row_number() OVER (PARTITION BY "
+    "aggregation_level ORDER BY CASE WHEN aggregation_level = 'state' THEN state_code END NULLS FIRST, "
+    "year NULLS FIRST, state_name NULLS FIRST, region NULLS FIRST) AS INTEGER) AS position, year, state_code, "
+    "avg_literacy_rate, literacy_target, gap FROM te")
+
+STATE_GAP = (
+    WITH_SILVER + _TVR_CTE + ", y AS (SELECT coalesce(max(year) FILTER (WHERE target_state IS NOT NULL), "
+    "max(year)) AS y FROM tvr), g AS (SELECT state_code, state_name, avg(literacy_rate) AS result, "
+    "avg(target_state) AS target, avg(gap_state) AS gap FROM tvr WHERE year = (SELECT y FROM y) "
+    "GROUP BY state_code, state_name HAVING avg(target_state) IS NOT NULL) "
+    "SELECT (SELECT y FROM y) AS year, state_code, state_name, result, target, gap, gap >= 0 AS reached, "
+    "CAST(row_number() OVER (ORDER BY gap, state_code NULLS FIRST, state_name NULLS FIRST) AS INTEGER) AS rank "
+    "FROM g")
+
+TOP_BOTTOM_ENTITIES = (
+    WITH_SILVER + ", y AS (SELECT max(year) AS y FROM silver), r AS (SELECT municipality_id, "
+    "municipality_name, state_code, literacy_rate, year FROM silver WHERE year = (SELECT y FROM y) AND "
+    "literacy_rate IS NOT NULL) SELECT * FROM (SELECT 'top' AS side, CAST(row_number() OVER (ORDER BY "
+    "literacy_rate DESC, municipality_id) AS INTEGER) AS rank, * FROM r) WHERE rank <= 15 UNION ALL "
+    "SELECT * FROM (SELECT 'bottom' AS side, CAST(row_number() OVER (ORDER BY literacy_rate, municipality_id) AS INTEGER) AS rank, "
+    "* FROM r) WHERE rank <= 15")
+
+STATE_RANKING = (
+    WITH_SILVER + ", y AS (SELECT max(year) AS y FROM silver), g AS (SELECT state_code, state_name, region, "
+    "avg(literacy_rate) AS literacy_rate FROM silver WHERE year = (SELECT y FROM y) AND state_code IS NOT NULL "
+    "AND state_name IS NOT NULL AND region IS NOT NULL GROUP BY ALL) SELECT (SELECT y FROM y) AS year, *, "
+    "CAST(row_number() OVER (ORDER BY literacy_rate DESC, state_code, state_name, region) AS INTEGER) AS rank "
+    "FROM g")
+
+SQL_STATE_AVERAGE = (WITH_SILVER + "SELECT state_code, avg(literacy_rate) AS avg_rate, count(*) AS municipalities "
+                     "FROM silver WHERE year = 2024 GROUP BY state_code")
+TYPED_TABLE_LOAD = TARGET_VS_RESULT

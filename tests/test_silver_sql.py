@@ -36,3 +36,24 @@ def test_job_matches_reference_sql(spark, scale, name, sql):
     root = data_root(scale)
     df = getattr(L, name)(spark, root)
     assert_matches_sql(df, duck(root), sql)
+
+
+GOLD_CASES = [
+    ("silver_build", R.SILVER_BUILD),
+    ("municipality_indicator", R.MUNICIPALITY_INDICATOR),
+    ("target_vs_result", R.TARGET_VS_RESULT),
+    ("time_evolution", R.TIME_EVOLUTION),
+    ("level_series", R.LEVEL_SERIES),
+    ("state_gap", R.STATE_GAP),
+    ("top_bottom_entities", R.TOP_BOTTOM_ENTITIES),
+    ("state_ranking", R.STATE_RANKING),
+    ("sql_state_average", R.SQL_STATE_AVERAGE),
+    ("typed_table_load", R.TYPED_TABLE_LOAD),
+]
+
+
+@pytest.mark.parametrize("name,sql", GOLD_CASES, ids=[c[0] for c in GOLD_CASES])
+def test_gold_job_matches_reference_sql(spark, name, sql):
+    root = data_root("sf0.01")
+    df = getattr(L, name)(spark, root)
+    assert_matches_sql(df, duck(root), sql)
