@@ -12,11 +12,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelforge.operators import clean, marts, quality
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Window
+
+from panelforge.operators import clean, evaluate, features, folds, forecast, marts, models, profile, quality
+from panelforge.plans import backtest
 from panelforge.plans import gold as G
 from panelforge.plans import silver as S
 from panelforge.schema import LEVELS
-from panelforge.sources import lake
+from panelforge.sources import lake, stores
 from panelforge.session import run_dir
 from panelforge.sources.tables import load_raw
 
@@ -226,4 +230,337 @@ def typed_table_load(spark: SparkSession, root: str) -> DataFrame:
                            G.MART_SCHEMAS["target_vs_result"])
 
 
+# --- profiling ------------------------------------------------------------------
+
+def dataset_overview(spark: SparkSession, root: str) -> DataFrame:
+    return profile.dataset_overview(panel(spark, root))
+
+
+def describe_numeric(spark: SparkSession, root: str) -> DataFrame:
+    return profile.describe_numeric(panel(spark, root))
+
+
+def histogram(spark: SparkSession, root: str) -> DataFrame:
+    """30-bin histograms of the rate and the Portuguese score."""
+    return profile.histogram(panel(spark, root), ["literacy_rate", "avg_portuguese_score"], bins=30)
+
+
+def box_stats(spark: SparkSession, root: str) -> DataFrame:
+    return profile.box_stats(panel(spark, root))
+
+
+def value_counts(spark: SparkSession, root: str) -> DataFrame:
+    p = panel(spark, root)
+    return profile.value_counts(p, features.label_vs_target(p))
+
+
+def missing_profile(spark: SparkSession, root: str) -> DataFrame:
+    return profile.missing_profile(panel(spark, root))
+
+
+def block_coverage(spark: SparkSession, root: str) -> DataFrame:
+    return profile.block_coverage(panel(spark, root))
+
+
+def constant_columns(spark: SparkSession, root: str) -> DataFrame:
+    return profile.constant_columns(panel(spark, root))
+
+
+def target_trajectory(spark: SparkSession, root: str) -> DataFrame:
+    return profile.target_trajectory(panel(spark, root))
+
+
+def correlation_matrix(spark: SparkSession, root: str) -> DataFrame:
+    return profile.correlation_matrix(panel(spark, root))
+
+
+def correlation_with_outcome(spark: SparkSession, root: str) -> DataFrame:
+    return profile.correlation_with_outcome(panel(spark, root))
+
+
+def trend_line(spark: SparkSession, root: str) -> DataFrame:
+    return profile.trend_line(panel(spark, root))
+
+
+def target_attainment(spark: SparkSession, root: str) -> DataFrame:
+    return profile.target_attainment(marts.target_vs_result(panel(spark, root)))
+
+
+def grouped_stats(spark: SparkSession, root: str) -> DataFrame:
+    return profile.grouped_stats(panel(spark, root))
+
+
+def label_crosstab(spark: SparkSession, root: str) -> DataFrame:
+    return profile.label_crosstab(features.label_vs_target(panel(spark, root)))
+
+
+# --- labels, features, split ------------------------------------------------------
+
+def label_vs_target(spark: SparkSession, root: str) -> DataFrame:
+    lab = features.label_vs_target(panel(spark, root))
+    return lab.select("municipality_id", "year", "literacy_rate", "target_2024", "label")
+
+
+def label_vs_threshold(spark: SparkSession, root: str, threshold: float | None = None) -> DataFrame:
+    lab = features.label_vs_threshold(panel(spark, root), threshold)
+    return lab.select("municipality_id", "year", "threshold", "label")
+
+
+def derived_features(spark: SparkSession, root: str) -> DataFrame:
+    return features.derived_features(panel(spark, root)).select("municipality_id", "year", *features.DERIVED_COLS)
+
+
+def _modelling(spark: SparkSession, root: str) -> DataFrame:
+    return features.modelling_frame(panel(spark, root))
+
+
+def temporal_split(spark: SparkSession, root: str) -> DataFrame:
+    return _modelling(spark, root).select(*features.SPLIT_COLS)
+
+
+def split_overlap(spark: SparkSession, root: str) -> DataFrame:
+    return features.split_overlap(temporal_split(spark, root))
+
+
+def _train(spark: SparkSession, root: str) -> DataFrame:
+    return _modelling(spark, root).where(F.col("split") == "train")
+
+
+def unusable_features(spark: SparkSession, root: str) -> DataFrame:
+    return features.unusable_features(_train(spark, root))
+
+
+def feature_allowlist(spark: SparkSession, root: str) -> DataFrame:
+    return features.feature_allowlist(_train(spark, root))
+
+
+def prepare_training_set(spark: SparkSession, root: str) -> DataFrame:
+    return features.prepare_training_set(panel(spark, root))[0]
+
+
+def split_store(spark: SparkSession, root: str) -> DataFrame:
+    """Reuse the split saved for this dataset, else rebuild and save it."""
+    import hashlib
+
+    key = hashlib.sha1(root.encode()).hexdigest()[:12]
+    from panelforge.session import shared_root
+
+    path = f"{shared_root(spark)}/panelforge/split_store/{key}"
+    return stores.load_or_prepare_split(spark, path, lambda: prepare_training_set(spark, root))
+
+
+def _feature_sets(chosen: list[tuple[str, str]]) -> tuple[list[str], list[str]]:
+    return [c for c, k in chosen if k == "numeric"], [c for c, k in chosen if k == "categorical"]
+
+
+def impute_and_scale(spark: SparkSession, root: str) -> DataFrame:
+    """Numeric features imputed and z-scored with training-year statistics, long format."""
+    prepared, chosen = features.prepare_training_set(panel(spark, root))
+    numeric, _ = _feature_sets(chosen)
+    prep = models.fit_prep(prepared.where(F.col("split") == "train"), numeric, [])
+    items = [F.struct(F.lit(c).alias("feature"), F.expr(prep.scaled_expr(c)).alias("value")) for c in numeric]
+    return prepared.select("municipality_id", "year", "split", F.explode(F.array(*items)).alias("x")).select(
+        "municipality_id", "year", "x.feature", "split", "x.value")
+
+
+def one_hot_encode(spark: SparkSession, root: str) -> DataFrame:
+    """Categorical features as a slot per training category (unseen: null slot), long format."""
+    prepared, chosen = features.prepare_training_set(panel(spark, root))
+    _, categorical = _feature_sets(chosen)
+    train = prepared.where(F.col("split") == "train")
+    cats = [train.select(F.lit(c).alias("feature"),
+                         F.coalesce(F.col(c).cast("string"), F.lit(models.MISSING)).alias("category")).distinct()
+            for c in categorical]
+    table = cats[0]
+    for t in cats[1:]:
+        table = table.unionByName(t)
+    # One row per (feature, training category): bounded by the categories.
+    w = Window.partitionBy("feature").orderBy("category")
+    table = table.select("feature", "category", (F.row_number().over(w) - 1).alias("slot"),
+                         F.count(F.lit(1)).over(Window.partitionBy("feature")).alias("slots"))
+    items = [F.struct(F.lit(c).alias("feature"),
+                      F.coalesce(F.col(c).cast("string"), F.lit(models.MISSING)).alias("category"))
+             for c in categorical]
+    long = prepared.select("municipality_id", "year", "split", F.explode(F.array(*items)).alias("x")).select(
+        "municipality_id", "year", "split", "x.feature", "x.category")
+    slots = table.select("feature", "slots").distinct()
+    out = long.join(F.broadcast(table.drop("slots")), ["feature", "category"], "left").join(
+        F.broadcast(slots), "feature", "left")
+    return out.select("municipality_id", "year", "feature", "split", "category", F.col("slot").cast("int"),
+                      F.col("slots").cast("int"))
+
+
+def _train_rows(spark: SparkSession, root: str) -> tuple[DataFrame, list[tuple[str, str]]]:
+    """The prepared split, persisted: every fit reads it several times.
+
+    It holds one row per municipality and year of the two split years, so
+    its size is bounded by the number of entities.
+    """
+    p = panel(spark, root).persist()
+    prepared, chosen = features.prepare_training_set(p)
+    return prepared.persist(), chosen
+
+
+def group_folds(spark: SparkSession, root: str) -> DataFrame:
+    prepared, _ = _train_rows(spark, root)
+    return folds.group_folds(prepared.where(F.col("split") == "train")).select("municipality_id", "year", "fold")
+
+
+def stratified_folds(spark: SparkSession, root: str) -> DataFrame:
+    prepared, _ = _train_rows(spark, root)
+    return folds.stratified_folds(prepared.where(F.col("split") == "train")).select("municipality_id", "year", "fold")
+
+
+def class_weights(spark: SparkSession, root: str) -> DataFrame:
+    prepared, _ = _train_rows(spark, root)
+    return folds.class_weights(prepared.where(F.col("split") == "train"))
+
+
+def _fit_and_score(spark: SparkSession, root: str, name: str) -> tuple[models.FittedModel, DataFrame]:
+    prepared, chosen = _train_rows(spark, root)
+    numeric, categorical = _feature_sets(chosen)
+    train = prepared.where(F.col("split") == "train")
+    test = prepared.where(F.col("split") == "test")
+    fm = models.fit_model(name, train, numeric, categorical)
+    return fm, fm.score(test)
+
+
+def _scores(spark: SparkSession, root: str, name: str) -> DataFrame:
+    _, scored = _fit_and_score(spark, root, name)
+    return scored.select("municipality_id", "year", "probability", "prediction")
+
+
+def majority_baseline(spark: SparkSession, root: str) -> DataFrame:
+    return _scores(spark, root, "majority").select("municipality_id", "year", "prediction", "probability")
+
+
+def logistic_regression(spark: SparkSession, root: str) -> DataFrame:
+    """Balanced L2 logistic regression (C = 0.1) fitted on 2023, scored on 2024."""
+    return _scores(spark, root, "logistic_regression")
+
+
+def decision_tree(spark: SparkSession, root: str) -> DataFrame:
+    return _scores(spark, root, "decision_tree")
+
+
+def random_forest(spark: SparkSession, root: str) -> DataFrame:
+    return _scores(spark, root, "random_forest")
+
+
+def gradient_boosting(spark: SparkSession, root: str) -> DataFrame:
+    return _scores(spark, root, "gradient_boosting")
+
+
+def _scored_test(spark: SparkSession, root: str) -> DataFrame:
+    """Test rows with label, region and the logistic model's scores, cached once."""
+    _, scored = _fit_and_score(spark, root, "logistic_regression")
+    return scored.persist()
+
+
+def confusion_matrix(spark: SparkSession, root: str) -> DataFrame:
+    return evaluate.confusion_matrix(_scored_test(spark, root))
+
+
+def classification_metrics(spark: SparkSession, root: str) -> DataFrame:
+    return evaluate.classification_metrics(_scored_test(spark, root))
+
+
+def classification_report(spark: SparkSession, root: str) -> DataFrame:
+    return evaluate.classification_report(_scored_test(spark, root))
+
+
+def roc_auc(spark: SparkSession, root: str) -> DataFrame:
+    return evaluate.roc_auc(_scored_test(spark, root))
+
+
+def baseline_comparison(spark: SparkSession, root: str) -> DataFrame:
+    return evaluate.baseline_comparison(_scored_test(spark, root))
+
+
+def errors_by_segment(spark: SparkSession, root: str) -> DataFrame:
+    return evaluate.errors_by_segment(_scored_test(spark, root))
+
+
+def error_score_histogram(spark: SparkSession, root: str) -> DataFrame:
+    return evaluate.error_score_histogram(_scored_test(spark, root))
+
+
+def linear_attributions(spark: SparkSession, root: str) -> DataFrame:
+    """Mean absolute linear attributions of the logistic model on test rows, top 15."""
+    fm, _ = _fit_and_score(spark, root, "logistic_regression")
+    prepared, _ = _train_rows(spark, root)
+    test = prepared.where(F.col("split") == "test")
+    enc = fm.prep.pipeline().transform(test).select("municipality_id", "year",
+                                                    vector_to_array("features").alias("x"))
+    weights = [float(v) for v in fm.model.stages[-1].coefficients.toArray()]
+    return evaluate.linear_attributions(enc, fm.prep.feature_names(), weights)
+
+
+def cross_validate(spark: SparkSession, root: str) -> DataFrame:
+    """Five classifiers, five group folds, preprocessing refitted per fold."""
+    prepared, chosen = _train_rows(spark, root)
+    numeric, categorical = _feature_sets(chosen)
+    train = folds.group_folds(prepared.where(F.col("split") == "train")).persist()
+    return models.cross_validate(train, numeric, categorical)
+
+
+def grid_search(spark: SparkSession, root: str) -> DataFrame:
+    """Tune the best non-baseline model of the cross-validation over its grid."""
+    prepared, chosen = _train_rows(spark, root)
+    numeric, categorical = _feature_sets(chosen)
+    train = folds.group_folds(prepared.where(F.col("split") == "train")).persist()
+    board = models.cross_validate(train, numeric, categorical).persist()
+    leader = models.select_model(board.where(F.col("model") != "majority"))
+    _, table = models.grid_search(train, numeric, categorical, leader)
+    return table.select(F.lit(leader).alias("model"), "*")
+
+
+def batch_score(spark: SparkSession, root: str) -> DataFrame:
+    """Save the logistic model with its leaderboard, reload it and score the test year."""
+    fm, _ = _fit_and_score(spark, root, "logistic_regression")
+    prepared, _ = _train_rows(spark, root)
+    path = run_dir(spark, "model")
+    board = spark.createDataFrame([("logistic_regression", str(sorted(fm.params.items())))],
+                                  "model string, params string")
+    models.save_model(fm, path, board)
+    coefs = models.coefficients(fm)
+    coefs.coalesce(1).write.mode("overwrite").parquet(f"{path}/coefficients")
+    reloaded = models.load_model(spark, path)
+    test = prepared.where(F.col("split") == "test")
+    return models.score_with(reloaded, test).select("municipality_id", "year", "probability", "prediction")
+
+
+def classifier_backtest(spark: SparkSession, root: str) -> DataFrame:
+    return backtest.classifier_backtest(spark, prepared_split=_train_rows(spark, root), out_dir=run_dir(spark, "backtest"))
+
+
+# --- lag forecasting ----------------------------------------------------------------
+
+def pair_periods(spark: SparkSession, root: str) -> DataFrame:
+    return forecast.pair_periods(panel(spark, root))
+
+
+def lag_regression(spark: SparkSession, root: str) -> DataFrame:
+    return forecast.lag_regression(pair_periods(spark, root))
+
+
+def regression_metrics(spark: SparkSession, root: str) -> DataFrame:
+    f = forecast.with_forecasts(pair_periods(spark, root).persist())
+    out = forecast.regression_report(f, ["ols"])
+    return out.select("n", "mae", "rmse", "r2", "corr")
+
+
+def lag_baselines(spark: SparkSession, root: str) -> DataFrame:
+    return forecast.regression_report(forecast.with_forecasts(pair_periods(spark, root).persist()))
+
+
+def forecast_vs_target(spark: SparkSession, root: str) -> DataFrame:
+    return forecast.forecast_vs_target(forecast.with_forecasts(pair_periods(spark, root).persist()))
+
+
+def lag_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Pair years, fit the line, and report every forecaster (in-sample)."""
+    return backtest.lag_forecast(panel(spark, root), run_dir(spark, "lag_forecast"))
+
+
 __all__ = [n for n in dir() if not n.startswith("_")]
