@@ -326,3 +326,18 @@ def label_crosstab(labeled: DataFrame, category: str = "region") -> DataFrame:
     return g.select(category, F.col("rows").cast("bigint"), (F.col("n0") / F.col("rows")).alias("share_0"),
                     (F.col("n1") / F.col("rows")).alias("share_1"))
 
+
+
+def approx_quantiles(panel: DataFrame, keys: list[str], value: str = "literacy_rate",
+                     probabilities: tuple[float, ...] = (0.25, 0.5, 0.75), accuracy: int = 1000) -> DataFrame:
+    """Exact count and approximate quantiles per group (Greenwald-Khanna sketches).
+
+    Each returned value is a value of the group whose rank is within
+    n / ``accuracy`` of the exact rank; sketches merge map-side, so a hot
+    group costs no more memory than any other.
+    """
+    rows = panel.where(F.col(value).isNotNull())
+    g = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"),
+                                F.percentile_approx(value, list(probabilities), accuracy).alias("q"))
+    names = [f"q{int(round(p * 100))}" for p in probabilities]
+    return g.select(*keys, F.col("n").cast("bigint"), *[F.col("q")[i].alias(n) for i, n in enumerate(names)])

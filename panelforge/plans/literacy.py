@@ -20,7 +20,10 @@ from panelforge.plans import backtest
 from panelforge.plans import gold as G
 from panelforge.plans import silver as S
 from panelforge.schema import LEVELS
-from panelforge.sources import lake, stores
+from panelforge.plans import incremental
+from panelforge.sources import bronze, lake, stores, translate
+from panelforge.streaming import landing
+from panelforge.streaming.decode import decode_records
 from panelforge.session import run_dir
 from panelforge.sources.tables import load_raw
 
@@ -563,4 +566,116 @@ def lag_forecast(spark: SparkSession, root: str) -> DataFrame:
     return backtest.lag_forecast(panel(spark, root), run_dir(spark, "lag_forecast"))
 
 
+# --- stream ------------------------------------------------------------------------
+
+def _records_path(root: str) -> str:
+    return f"{root.rstrip('/')}/stream_records.parquet"
+
+
+def stream_decode(spark: SparkSession, root: str) -> DataFrame:
+    """Valid stream records decoded into event rows (bad payloads dropped)."""
+    return decode_records(load_raw(spark, root).stream_records)
+
+
+def stream_landing(spark: SparkSession, root: str) -> DataFrame:
+    """Land valid records as NDJSON under their UTC arrival date (streaming), read back."""
+    out = run_dir(spark, "landing")
+    landing.land_records(landing.read_record_stream(spark, _records_path(root)), f"{out}/events",
+                         f"{out}/checkpoint")
+    return landing.read_landed(spark, f"{out}/events")
+
+
+def stream_batch_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Records received, written and rejected per UTC arrival date, counted by a streaming job."""
+    out = run_dir(spark, "batch_counts")
+    landing.count_batches(landing.read_record_stream(spark, _records_path(root)), f"{out}/counts",
+                          f"{out}/checkpoint")
+    return landing.batch_counts_by_date(spark, f"{out}/counts")
+
+
+def stream_latest_by_key(spark: SparkSession, root: str) -> DataFrame:
+    """Current event per (municipality_id, year), kept by a stateful streaming aggregation."""
+    out = run_dir(spark, "latest")
+    landing.latest_by_key(landing.read_record_stream(spark, _records_path(root)), f"{out}/updates",
+                          f"{out}/checkpoint")
+    return landing.current_by_key(spark, f"{out}/updates")
+
+
+def late_event_audit(spark: SparkSession, root: str) -> DataFrame:
+    return landing.late_event_audit(load_raw(spark, root).stream_records)
+
+
+def landed_event_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Land the stream, then read every landed event file back as typed rows."""
+    out = run_dir(spark, "landing")
+    landing.land_records(landing.read_record_stream(spark, _records_path(root)), f"{out}/events",
+                         f"{out}/checkpoint")
+    return landing.scan_landed_events(spark, f"{out}/events")
+
+
+def approx_daily_reporters(spark: SparkSession, root: str) -> DataFrame:
+    return landing.daily_reporters(load_raw(spark, root).stream_records)
+
+
+def approx_rate_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate quartiles of the rate per (year, state) with an exact count."""
+    return profile.approx_quantiles(panel(spark, root), ["year", "state_code"])
+
+
+# --- Bronze, export, incremental -------------------------------------------------------
+
+def bronze_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Load the seven extracts as all-text Bronze tables; one status row per manifest table."""
+    out = run_dir(spark, "bronze")
+    return bronze.ingest(spark, bronze.parquet_sources(root), f"{out}/bronze")
+
+
+def export_translated(spark: SparkSession, root: str) -> DataFrame:
+    """Silver under the modelling schema's Portuguese names, partitioned by ano."""
+    silver, out = published_silver(spark, root)
+    return translate.export_translated(silver, f"{out}/silver_pt")
+
+
+def _split_records(spark: SparkSession, root: str, cutoff: str):
+    records = load_raw(spark, root).stream_records
+    t = F.to_timestamp(F.lit(cutoff))
+    return records.where(F.col("arrival_ts") < t), records.where(F.col("arrival_ts") >= t)
+
+
+UPSERT_CUTOFF = "2025-07-01 00:00:00"
+
+
+def silver_event_upsert(spark: SparkSession, root: str, cutoff: str = UPSERT_CUTOFF) -> DataFrame:
+    """Build Silver from records before ``cutoff``, then merge the later records
+    into it, rewriting only the touched (year, state) partitions."""
+    raw = load_raw(spark, root)
+    before, after = _split_records(spark, root, cutoff)
+    out = run_dir(spark, "upsert")
+    base = S.conform(raw, before)
+    res = S.silver_build(base, f"{out}/silver", f"{out}/rejected", f"{out}/reports")
+    if not res.passed:
+        raise S.QualityGateError(f"quality report failed: {res.report_path}")
+    incremental.upsert_events(spark, raw, before, after, f"{out}/silver", f"{out}/reports")
+    return S.read_silver(spark, f"{out}/silver")
+
+
+def gold_partition_refresh(spark: SparkSession, root: str, cutoff: str = UPSERT_CUTOFF) -> DataFrame:
+    """Gold over the early Silver, then an upsert of later events and a refresh
+    of only the changed (year, state) partitions."""
+    raw = load_raw(spark, root)
+    before, after = _split_records(spark, root, cutoff)
+    out = run_dir(spark, "refresh")
+    res = S.silver_build(S.conform(raw, before), f"{out}/silver", f"{out}/rejected", f"{out}/reports")
+    if not res.passed:
+        raise S.QualityGateError(f"quality report failed: {res.report_path}")
+    old = S.read_silver(spark, f"{out}/silver")
+    G.gold_build(old, f"{out}/gold")
+    # Keep the pre-merge version for the comparison: the upsert rewrites the folder.
+    old.write.mode("overwrite").parquet(f"{out}/silver_before")
+    incremental.upsert_events(spark, raw, before, after, f"{out}/silver", f"{out}/reports")
+    new = S.read_silver(spark, f"{out}/silver")
+    rows = G.refresh_marts(spark.read.parquet(f"{out}/silver_before"), new, f"{out}/gold")
+    return spark.createDataFrame(rows, "table_name string, rewritten_partitions bigint, row_count bigint")
+
+
 __all__ = [n for n in dir() if not n.startswith("_")]

@@ -43,8 +43,10 @@ def shared_root(spark: SparkSession) -> str:
     recorded in the session; on a cluster the setting is required, since a
     machine-local folder would not be visible to the executors.
     """
-    root = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get(CHECKPOINT_KEY, None)
     if root:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(root)
         return root.rstrip("/")
     if not _is_local(spark):
         raise RuntimeError(f"set {CHECKPOINT_KEY} to a folder shared by the cluster")
