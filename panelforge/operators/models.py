@@ -38,6 +38,11 @@ def _q(c: str) -> str:
     return f"`{c}`"
 
 
+def _dbl(x: float) -> str:
+    """A double literal (plain decimal text would be read as DECIMAL)."""
+    return f"CAST('{float(x)!r}' AS DOUBLE)"
+
+
 @dataclass
 class Prep:
     """Fitted preprocessing: impute + z-score numerics, one-hot categoricals."""
@@ -52,11 +57,11 @@ class Prep:
 
     def scaled_expr(self, c: str) -> str:
         m = self.medians[c]
-        m = "CAST(NULL AS DOUBLE)" if m is None else repr(float(m))
+        m = "CAST(NULL AS DOUBLE)" if m is None else _dbl(m)
         sd = self.stds[c] or 0.0
         sd = sd if sd != 0 else 1.0
         mu = self.means[c] if self.means[c] is not None else 0.0
-        return f"(coalesce(CAST({_q(c)} AS DOUBLE), {m}) - {mu!r}) / {sd!r}"
+        return f"(coalesce(CAST({_q(c)} AS DOUBLE), {m}) - {_dbl(mu)}) / {_dbl(sd)}"
 
     def category_expr(self, c: str) -> str:
         return f"coalesce(CAST({_q(c)} AS STRING), {_lit(MISSING)})"
@@ -76,7 +81,7 @@ class Prep:
         for c in self.categorical:
             cat = self.category_expr(c)
             for v in self.categories[c]:
-                parts.append(f"CASE WHEN {cat} = {_lit(v)} THEN 1.0 ELSE 0.0 END AS `_f{j}`")
+                parts.append(f"CASE WHEN {cat} = {_lit(v)} THEN {_dbl(1)} ELSE {_dbl(0)} END AS `_f{j}`")
                 cols.append(f"_f{j}")
                 j += 1
         select = ", ".join(["*"] + parts)

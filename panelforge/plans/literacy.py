@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pyspark import StorageLevel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Window
 
@@ -33,8 +34,14 @@ def conformed(spark: SparkSession, root: str) -> S.Conformed:
 
 
 def panel(spark: SparkSession, root: str) -> DataFrame:
-    """The filtered Silver panel derived from the raw tables."""
-    return S.silver_panel(conformed(spark, root))
+    """The filtered Silver panel derived from the raw tables, persisted.
+
+    Most jobs read it several times (aggregates plus scalar subqueries).
+    It holds one row per municipality and year, so it is bounded by the
+    entity count times the years, not by the raw event volume; identical
+    plans share one cache entry.
+    """
+    return S.silver_panel(conformed(spark, root)).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 # --- cleaning -----------------------------------------------------------------
