@@ -130,23 +130,23 @@ def check_value_range(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_categories(spark: SparkSession, root: str) -> DataFrame:
-    return quality.check_categories(integrate_panel(spark, root))
+    return quality.check_categories(integrate_panel(spark, root).persist(StorageLevel.MEMORY_AND_DISK))
 
 
 def check_foreign_key(spark: SparkSession, root: str) -> DataFrame:
     c = conformed(spark, root)
-    return quality.check_foreign_key(S.integrated(c), S.parent_ids(c))
+    return quality.check_foreign_key(S.integrated(c).persist(StorageLevel.MEMORY_AND_DISK), S.parent_ids(c))
 
 
 def check_samples(spark: SparkSession, root: str) -> DataFrame:
     c = conformed(spark, root)
-    return quality.check_samples(S.integrated(c), S.parent_ids(c))
+    return quality.check_samples(S.integrated(c).persist(StorageLevel.MEMORY_AND_DISK), S.parent_ids(c))
 
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
     """The five checks over the filtered panel, against the directory ids."""
     c = conformed(spark, root)
-    return quality.quality_report(S.silver_panel(c), S.parent_ids(c))
+    return quality.quality_report(S.silver_panel(c).persist(StorageLevel.MEMORY_AND_DISK), S.parent_ids(c))
 
 
 # --- Silver build ---------------------------------------------------------------

@@ -24,9 +24,25 @@ def read_bronze(spark: SparkSession, root: str, table: str) -> DataFrame:
     return spark.read.schema(bronze_schema(table)).parquet(table_path(root, table))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an under-split scan over the cluster's cores.
+
+    A source held in fewer splits than the default parallelism (one file
+    with one row group, say) would decode in that many tasks; it is
+    round-robin repartitioned once. Large sources already have more
+    splits than cores and are left as they are.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def read_stream_records(spark: SparkSession, root: str) -> DataFrame:
-    """Stream records as the consumer receives them, read as a batch."""
-    return spark.read.schema(STREAM_SCHEMA).parquet(table_path(root, "stream_records"))
+    """Stream records as the consumer receives them, read as a batch.
+
+    Decoding (base64 + JSON) is the costliest per-row step, so the scan is
+    spread over all cores when the source is held in few splits.
+    """
+    return spread(spark.read.schema(STREAM_SCHEMA).parquet(table_path(root, "stream_records")))
 
 
 @dataclass(frozen=True)
