@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelforge.functions import half_even, ols_intercept, ols_slope, pearson, safe_ratio
+from panelforge.functions import ols_intercept, ols_slope, pearson, safe_ratio
 from panelforge.operators.profile import histogram
 
 
@@ -135,14 +135,20 @@ def errors_by_segment(scored: DataFrame, segment: str = "region") -> DataFrame:
         return g.agg(F.count(F.lit(1)).alias("rows"),
                      F.count_if((F.col("label") == 0) & (F.col("prediction") == 1)).alias("fp"),
                      F.count_if((F.col("label") == 1) & (F.col("prediction") == 0)).alias("fn"),
-                     F.avg(F.col("label").cast("double")).alias("a"), F.avg(F.col("prediction").cast("double")).alias("p"))
+                     F.count_if(F.col("label") == 1).alias("a"), F.count_if(F.col("prediction") == 1).alias("p"))
 
     seg = agg(scored.where(F.col(segment).isNotNull()), [segment]).withColumnRenamed(segment, "region")
     allr = agg(scored, []).select(F.lit("ALL").alias("region"), "*")
     out = seg.unionByName(allr)
     return out.select("region", F.col("rows").cast("bigint"), F.col("fp").cast("bigint"), F.col("fn").cast("bigint"),
-                      half_even("a", 3).alias("actual_rate"), half_even("p", 3).alias("predicted_rate"),
-                      half_even((F.col("fp") + F.col("fn")) / F.col("rows"), 3).alias("error_rate"))
+                      _share3("a").alias("actual_rate"), _share3("p").alias("predicted_rate"),
+                      _share3(F.col("fp") + F.col("fn")).alias("error_rate"))
+
+
+def _share3(count) -> Column:
+    """count / rows rounded to 3 decimals, halves to even, on exact decimals."""
+    c = F.col(count) if isinstance(count, str) else count
+    return F.bround(c.cast("decimal(20,0)") / F.col("rows").cast("decimal(20,0)"), 3).cast("double")
 
 
 def error_score_histogram(scored: DataFrame, bins: int = 20) -> DataFrame:

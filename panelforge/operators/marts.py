@@ -6,7 +6,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelforge.functions import half_even
 from panelforge.schema import LEVEL_COLS, TARGET_YEARS
 
 MUNICIPALITY_INDICATOR_COLS = (
@@ -18,6 +17,9 @@ TARGET_VS_RESULT_COLS = [
     "target_municipality", "gap_municipality", "target_state", "gap_state", "target_national", "gap_national",
     "reached_target_municipality", "year", "state_code",
 ]
+# Means are taken over exact decimals, so rounding a half to even does not
+# depend on the order in which partitions were summed.
+EXACT = "decimal(38,10)"
 TIME_EVOLUTION_COLS = [
     "aggregation_level", "year", "state_code", "state_name", "region", "municipalities_assessed",
     "avg_literacy_rate", "literacy_target", "official_state_indicator_rate", "gap",
@@ -60,7 +62,7 @@ def time_evolution(silver: DataFrame) -> DataFrame:
 
     One ``GROUPING SETS`` aggregate (an ``Expand`` plus partial and final
     aggregation) computes both levels in a single pass; null state groups
-    are kept. The group-constant target and official rate are the first
+    are kept. The mean and gap are exact decimals rounded half to even. The group-constant target and official rate are the first
     non-null value; it is constant within a group (one target row per
     year, or per state and year), so ``max`` finds it with a hash
     aggregate.
@@ -74,7 +76,7 @@ def time_evolution(silver: DataFrame) -> DataFrame:
     grouped = df.groupingSets([["year"], keys], *keys).agg(
         F.grouping("state_code").alias("_g"),
         F.count_distinct("municipality_id").alias("municipalities_assessed"),
-        F.avg("literacy_rate").alias("_avg"),
+        F.avg(F.col("literacy_rate").cast(EXACT)).alias("_avg"),
         F.max("_t_nat").alias("_nat"),
         F.max("_t_state").alias("_st"),
         F.max("state_indicator_literacy_rate").alias("_official"),
@@ -85,11 +87,11 @@ def time_evolution(silver: DataFrame) -> DataFrame:
         F.when(national, "national").otherwise("state").alias("aggregation_level"),
         F.col("year").cast("int").alias("year"), "state_code", "state_name", "region",
         F.col("municipalities_assessed").cast("bigint"),
-        half_even("_avg", 2).alias("avg_literacy_rate"),
+        F.bround("_avg", 2).cast("double").alias("avg_literacy_rate"),
         target.alias("literacy_target"),
         F.when(national, F.lit(None).cast("double")).otherwise(F.col("_official")).alias(
             "official_state_indicator_rate"),
-        half_even(F.col("_avg") - target, 2).alias("gap"),
+        F.bround(F.col("_avg") - target.cast(EXACT), 2).cast("double").alias("gap"),
     )
     return out.select(*TIME_EVOLUTION_COLS)
 

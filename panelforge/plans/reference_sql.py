@@ -213,21 +213,44 @@ _TVR_CTE = (
     "literacy_rate - target_municipality >= 0 AS reached_target_municipality, year, state_code FROM tvr0) ")
 TARGET_VS_RESULT = WITH_SILVER + _TVR_CTE + "SELECT * FROM tvr"
 
+def _half_even(num: str, den: str) -> str:
+    """num / den (integers, den > 0) rounded to an integer, halves to even, exactly."""
+    q, r = f"(abs({num}) // {den})", f"(abs({num}) % {den})"
+    return (f"(sign({num}) * ({q} + CASE WHEN 2 * {r} > {den} OR (2 * {r} = {den} AND {q} % 2 = 1) "
+            "THEN 1 ELSE 0 END))")
+
+
+def _cents(x: str) -> str:
+    return f"CAST(CAST({x} AS DECIMAL(38,10)) * 10000000000 AS HUGEINT)"
+
+
+# Exact mean and gap in hundredths: sums of decimals, integer rounding.
+_S = "CAST(sum(CAST(literacy_rate AS DECIMAL(38,10))) * 10000000000 AS HUGEINT)"
+_D = "(CAST(count(literacy_rate) AS HUGEINT) * 100000000)"
+
+
+def _mean2() -> str:
+    return f"CAST({_half_even(_S, _D)} AS DOUBLE) / 100"
+
+
+def _gap2(t: str) -> str:
+    num = f"({_S} - CAST(count(literacy_rate) AS HUGEINT) * {_cents(t)})"
+    return f"CAST({_half_even(num, _D)} AS DOUBLE) / 100"
+
+
+_T_NAT = "first(t_nat) FILTER (WHERE t_nat IS NOT NULL)"
+_T_ST = "first(t_st) FILTER (WHERE t_st IS NOT NULL)"
 _TE_CTE = (
     ", te0 AS (SELECT *, " + _TARGET_CASE["national"] + " AS t_nat, " + _TARGET_CASE["state"]
     + " AS t_st FROM silver), te AS ("
     "SELECT 'national' AS aggregation_level, year, CAST(NULL AS VARCHAR) AS state_code, "
     "CAST(NULL AS VARCHAR) AS state_name, CAST(NULL AS VARCHAR) AS region, "
-    "count(DISTINCT municipality_id) AS municipalities_assessed, round_even(avg(literacy_rate), 2) "
-    "AS avg_literacy_rate, first(t_nat) FILTER (WHERE t_nat IS NOT NULL) AS literacy_target, "
-    "CAST(NULL AS DOUBLE) AS official_state_indicator_rate, "
-    "round_even(avg(literacy_rate) - first(t_nat) FILTER (WHERE t_nat IS NOT NULL), 2) AS gap "
-    "FROM te0 GROUP BY year UNION ALL "
-    "SELECT 'state', year, state_code, state_name, region, count(DISTINCT municipality_id), "
-    "round_even(avg(literacy_rate), 2), first(t_st) FILTER (WHERE t_st IS NOT NULL), "
-    "first(state_indicator_literacy_rate) FILTER (WHERE state_indicator_literacy_rate IS NOT NULL), "
-    "round_even(avg(literacy_rate) - first(t_st) FILTER (WHERE t_st IS NOT NULL), 2) "
-    "FROM te0 GROUP BY year, state_code, state_name, region) ")
+    f"count(DISTINCT municipality_id) AS municipalities_assessed, {_mean2()} AS avg_literacy_rate, "
+    f"{_T_NAT} AS literacy_target, CAST(NULL AS DOUBLE) AS official_state_indicator_rate, "
+    f"{_gap2(_T_NAT)} AS gap FROM te0 GROUP BY year UNION ALL "
+    f"SELECT 'state', year, state_code, state_name, region, count(DISTINCT municipality_id), {_mean2()}, "
+    f"{_T_ST}, first(state_indicator_literacy_rate) FILTER (WHERE state_indicator_literacy_rate IS NOT NULL), "
+    f"{_gap2(_T_ST)} FROM te0 GROUP BY year, state_code, state_name, region) ")
 TIME_EVOLUTION = WITH_SILVER + _TE_CTE + "SELECT * FROM te"
 
 LEVEL_SERIES = (
