@@ -684,5 +684,3 @@ def gold_partition_refresh(spark: SparkSession, root: str, cutoff: str = UPSERT_
     rows = G.refresh_marts(spark.read.parquet(f"{out}/silver_before"), new, f"{out}/gold")
     return spark.createDataFrame(rows, "table_name string, rewritten_partitions bigint, row_count bigint")
 
-
-__all__ = [n for n in dir() if not n.startswith("_")]

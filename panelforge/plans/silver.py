@@ -11,7 +11,6 @@ from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from panelforge.operators import clean, merge, quality
 from panelforge.schema import SILVER_COLS, SILVER_SCHEMA
