@@ -159,6 +159,10 @@ def error_score_histogram(scored: DataFrame, bins: int = 20) -> DataFrame:
     return histogram(err, ["probability"], bins=bins, group_col="error_type")
 
 
+def _sql_text(v: str) -> str:
+    return "'" + v.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def linear_attributions(encoded: DataFrame, names: list[str], weights: list[float], explain_rows: int = 400,
                         top: int = 15) -> DataFrame:
     """Mean |w_j (x_ij - mean_j)| over the first ``explain_rows`` rows by id; top features.
@@ -168,11 +172,12 @@ def linear_attributions(encoded: DataFrame, names: list[str], weights: list[floa
     top-k by id, not a sort of the whole set.
     """
     n = len(names)
-    means = encoded.agg(*[F.avg(F.col("x")[j]).alias(f"m{j}") for j in range(n)])
+    # One mean per encoded feature: a handful of numbers.
+    m = encoded.agg(*[F.avg(F.col("x")[j]).alias(f"m{j}") for j in range(n)]).first()
     explained = encoded.orderBy("municipality_id", "year").limit(explain_rows)
-    row = explained.agg(*[F.avg(F.abs(F.lit(weights[j]) * (F.col("x")[j] - means.select(f"m{j}").scalar())))
+    row = explained.agg(*[F.avg(F.abs(F.lit(weights[j]) * (F.col("x")[j] - F.lit(m[f"m{j}"]))))
                           .alias(f"a{j}") for j in range(n)])
-    items = ", ".join(f"'{names[j].replace(chr(39), chr(39) * 2)}', {weights[j]!r}, a{j}" for j in range(n))
+    items = ", ".join(f"{_sql_text(names[j])}, CAST('{float(weights[j])!r}' AS DOUBLE), a{j}" for j in range(n))
     long = row.selectExpr(f"stack({n}, {items}) as (feature, coefficient, mean_abs_attribution)")
     ranked = long.orderBy(F.col("mean_abs_attribution").desc(), "feature").limit(top)
     # At most ``top`` rows reach this window.

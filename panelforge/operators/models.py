@@ -243,7 +243,7 @@ def _fold_scores(name: str, train_folds: DataFrame, k: int, numeric: list[str],
 
 def cross_validate(train_folds: DataFrame, numeric: list[str], categorical: list[str],
                    models: list[str] | None = None, params: dict[str, dict] | None = None,
-                   parallelism: int = 4) -> DataFrame:
+                   parallelism: int | None = None) -> DataFrame:
     """Per model: fold means of F1, balanced accuracy, precision, recall;
     population std of F1; wall time. Preprocessing is refitted per fold.
 
@@ -256,6 +256,8 @@ def cross_validate(train_folds: DataFrame, numeric: list[str], categorical: list
     models = models or MODEL_NAMES
     params = params or {}
     folds = sorted(r["fold"] for r in train_folds.select("fold").distinct().collect())
+    if parallelism is None:
+        parallelism = min(len(folds), spark.sparkContext.defaultParallelism)
     results = []
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         for name in models:
