@@ -257,7 +257,7 @@ def cross_validate(train_folds: DataFrame, numeric: list[str], categorical: list
     params = params or {}
     folds = sorted(r["fold"] for r in train_folds.select("fold").distinct().collect())
     if parallelism is None:
-        parallelism = min(len(folds), spark.sparkContext.defaultParallelism)
+        parallelism = min(len(folds), max(1, spark.sparkContext.defaultParallelism // 2))
     results = []
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         for name in models:

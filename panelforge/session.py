@@ -11,7 +11,7 @@ CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
 def build_session(app_name: str = "panelforge", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, driver_memory: str | None = None) -> SparkSession:
     """A session with the settings the operators assume.
 
     UTC session time (event times without a zone are UTC), AQE with
@@ -27,6 +27,9 @@ def build_session(app_name: str = "panelforge", master: str | None = None,
          .config("spark.ui.enabled", "false"))
     if shuffle_partitions:
         b = b.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if driver_memory:
+        # Only takes effect when this call starts the JVM (local mode).
+        b = b.config("spark.driver.memory", driver_memory)
     spark = b.getOrCreate()
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark

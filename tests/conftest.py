@@ -14,7 +14,7 @@ sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 def spark():
     from panelforge.session import build_session
 
-    s = build_session("panelforge-tests", master="local[4]", shuffle_partitions=4)
+    s = build_session("panelforge-tests", master="local[4]", shuffle_partitions=4, driver_memory="6g")
     s.sparkContext.setLogLevel("ERROR")
     if not s.conf.get("spark.checkpoint.dir", None):
         d = tempfile.mkdtemp(prefix="panelforge-tests-")
