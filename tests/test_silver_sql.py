@@ -27,6 +27,7 @@ CASES = [
     ("check_value_range", R.CHECK_VALUE_RANGE),
     ("check_categories", R.CHECK_CATEGORIES),
     ("check_foreign_key", R.CHECK_FOREIGN_KEY),
+    ("stream_decode", R.STREAM_DECODE),
 ]
 
 
