@@ -158,3 +158,16 @@ def state_ranking(indicator: DataFrame) -> DataFrame:
     # One row per state reaches this window.
     return g.select(y.cast("int").alias("year"), "state_code", "state_name", "region", "literacy_rate",
                     F.row_number().over(w).alias("rank"))
+
+
+def attainment_by_region(tvr: DataFrame) -> DataFrame:
+    """Per year and region: municipalities with an own-year target, how many
+    reach it, that share, and the mean gap (rows without a target or region
+    are left out)."""
+    rows = tvr.where(F.col("target_municipality").isNotNull() & F.col("region").isNotNull())
+    g = rows.groupBy("year", "region").agg(
+        F.count(F.lit(1)).alias("municipalities"),
+        F.count_if(F.col("reached_target_municipality")).alias("reached"),
+        F.avg("gap_municipality").alias("mean_gap"))
+    return g.select("year", "region", F.col("municipalities").cast("bigint"), F.col("reached").cast("bigint"),
+                    (F.col("reached") / F.col("municipalities")).alias("reached_share"), "mean_gap")

@@ -205,6 +205,11 @@ def state_ranking(spark: SparkSession, root: str) -> DataFrame:
     return marts.state_ranking(marts.municipality_indicator(panel(spark, root)))
 
 
+def attainment_by_region(spark: SparkSession, root: str) -> DataFrame:
+    """Share of municipalities reaching their own-year target, per year and region."""
+    return marts.attainment_by_region(marts.target_vs_result(panel(spark, root)))
+
+
 def gold_build(spark: SparkSession, root: str) -> DataFrame:
     """Publish Silver, then the three marts; one status row per mart."""
     silver, out = published_silver(spark, root)

@@ -286,3 +286,10 @@ STATE_RANKING = (
 SQL_STATE_AVERAGE = (WITH_SILVER + "SELECT state_code, avg(literacy_rate) AS avg_rate, count(*) AS municipalities "
                      "FROM silver WHERE year = 2024 GROUP BY state_code")
 TYPED_TABLE_LOAD = TARGET_VS_RESULT
+
+ATTAINMENT_BY_REGION = (
+    WITH_SILVER + _TVR_CTE + "SELECT year, region, count(*) AS municipalities, "
+    "count(*) FILTER (WHERE reached_target_municipality) AS reached, "
+    "count(*) FILTER (WHERE reached_target_municipality) / count(*) AS reached_share, "
+    "avg(gap_municipality) AS mean_gap FROM tvr WHERE target_municipality IS NOT NULL AND region IS NOT NULL "
+    "GROUP BY year, region")

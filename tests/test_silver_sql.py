@@ -50,6 +50,7 @@ GOLD_CASES = [
     ("state_ranking", R.STATE_RANKING),
     ("sql_state_average", R.SQL_STATE_AVERAGE),
     ("typed_table_load", R.TYPED_TABLE_LOAD),
+    ("attainment_by_region", R.ATTAINMENT_BY_REGION),
 ]
 
 
