@@ -35,28 +35,23 @@ def build_session(app_name: str = "panelforge", master: str | None = None,
     return spark
 
 
-def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
-
-
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared folder, from ``spark.checkpoint.dir``.
+    """The folder that driver and executors share, from ``spark.checkpoint.dir``.
 
-    In local mode with no setting, a fresh temporary folder is used and
-    recorded in the session; on a cluster the setting is required, since a
-    machine-local folder would not be visible to the executors.
+    Without that setting, the context's own checkpoint folder is used. A local
+    session that has neither gets a temporary folder; on a cluster that is an
+    error, since executors would not see a folder of the driver's machine.
     """
-    root = spark.conf.get(CHECKPOINT_KEY, None)
-    if root:
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(root)
+    context = spark.sparkContext
+    if root := spark.conf.get(CHECKPOINT_KEY, None):
+        if not context.getCheckpointDir():
+            context.setCheckpointDir(root)
         return root.rstrip("/")
-    if not _is_local(spark):
-        raise RuntimeError(f"set {CHECKPOINT_KEY} to a folder shared by the cluster")
-    root = tempfile.mkdtemp(prefix="panelforge-")
-    spark.conf.set(CHECKPOINT_KEY, root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    if not context.getCheckpointDir():
+        if not context.master.startswith("local[") and context.master != "local":
+            raise RuntimeError(f"set {CHECKPOINT_KEY} to a folder shared by the cluster")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="panelforge-"))
+    return context.getCheckpointDir().rstrip("/")
 
 
 def run_dir(spark: SparkSession, name: str) -> str:
