@@ -28,7 +28,9 @@ from panelforge.llm.components import linked_groups
 from panelforge.llm.tables import stored
 from panelforge.llm.words import WordHasher, mix, run_hashes
 
-GRAMS_PER_BUCKET = 1 << 20
+GRAMS_PER_BLOCK = 1 << 21
+# A set that is spread over more parts names itself more often, so parts are as large as a task can hold.
+GRAMS_PER_PART = 3 << 20
 FREQUENT_SHARE = 16  # an n-gram with over 2**-16 of all occurrences is frequent: at most 65,536 are
 SIGNATURE_BITS = 512
 _GRAM_BITS = np.uint64((1 << 48) - 1)
@@ -49,7 +51,7 @@ def _set_key(grams: np.ndarray) -> int:
 
 
 def _blocks(batches, width: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Sets in blocks of about GRAMS_PER_BUCKET n-grams: keys, sizes and 48-bit n-grams; a set once per block."""
+    """Sets in blocks of about GRAMS_PER_BLOCK n-grams: keys, sizes and 48-bit n-grams; a set once per block."""
     found: dict[int, np.ndarray] = {}
     total = 0
     for _, sets in _sets(batches, width):
@@ -57,7 +59,7 @@ def _blocks(batches, width: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.nd
             if len(grams) and (key := _set_key(grams)) not in found:
                 found[key] = grams & _GRAM_BITS
                 total += len(grams)
-            if total >= 2 * GRAMS_PER_BUCKET:
+            if total >= GRAMS_PER_BLOCK:
                 yield _block(found)
                 found, total = {}, 0
     if found:
@@ -130,7 +132,7 @@ def gram_sets(docs: DataFrame, width: int) -> DataFrame:
         counted: list[np.ndarray] = []
 
         def frequent(last: bool):
-            if not counted or not last and sum(map(len, counted)) < 2 * GRAMS_PER_BUCKET:
+            if not counted or not last and sum(map(len, counted)) < GRAMS_PER_BLOCK:
                 return None
             grams, counts = np.unique(np.concatenate(counted) & _GRAM_BITS, return_counts=True)
             often = counts > max(1, counts.sum() >> FREQUENT_SHARE)
@@ -163,7 +165,7 @@ def shared_grams(docs: DataFrame, read: DataFrame, width: int, percent: int) ->
     ``signature``, a bit per slot of n-grams telling whether their number is odd.
     """
     total = read.agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).first()[0]
-    parts = max(8, int(total // GRAMS_PER_BUCKET))
+    parts = max(8, int(total // GRAMS_PER_PART))
     often = (read.select(F.explode("often").alias("o")).groupBy("o.gram").agg(F.sum("o.n").alias("n"))
              .where(F.col("n") > max(1, total >> FREQUENT_SHARE)).orderBy("gram").collect())
     frequent = np.array([r.gram for r in often], dtype=np.uint64)
