@@ -23,7 +23,7 @@ UNKNOWN = "und"
 WORD = re.compile(r"[^\W\d_]+")
 FEATURES = 1 << 15
 SEQUENCE = 64  # words that are decoded together; a longer text is several sequences
-SEQUENCES_PER_STEP = 4096
+WORDS_PER_STEP = 1 << 17
 MEMO_WORDS = 1 << 18
 
 LABELS = "struct<lang:string,score:double,runs:array<struct<lang:string,words:int>>>"
@@ -129,33 +129,48 @@ class WordLabeller:
                 x -= rate * g / np.sqrt(s)
         return cls(languages, weights.astype(np.float32), transitions)
 
-    def probabilities(self, scores: np.ndarray) -> np.ndarray:
-        """Label probabilities of one or more sequences' words, given their summed feature weights."""
-        count = -(-len(scores) // SEQUENCE)
-        padded = np.zeros((count * SEQUENCE, scores.shape[1]))
-        padded[:len(scores)] = scores
-        lengths = np.full(count, SEQUENCE)
-        lengths[-1] -= len(padded) - len(scores)
-        p, _ = posteriors(padded.reshape(count, SEQUENCE, -1), lengths, self.transitions)
-        return p.reshape(-1, scores.shape[1])[:len(scores)]
-
-    def label(self, texts: list[str | None]) -> Iterator[dict]:
+    def label(self, texts: list[str | None]) -> list[dict]:
         """Language, score and runs of equally labelled words of each text."""
         memo = self.__dict__.setdefault("_memo", _Memo(self.weights))
-        for text in texts:
+        totals, sizes = np.zeros((len(texts), max(1, len(self.languages)))), np.zeros(len(texts), dtype=np.int64)
+        runs: list[list[dict]] = [[] for _ in texts]
+        pieces: list[tuple[int, list[str]]] = []
+
+        def decode():
+            # Sequences of all pieces are decoded together; each piece starts a new one.
+            lengths = [len(words) for _, words in pieces]
+            first = np.cumsum([0, *[-(-n // SEQUENCE) for n in lengths]])
+            at = np.concatenate([f * SEQUENCE + np.arange(n) for f, n in zip(first, lengths)])
+            scores = np.zeros((first[-1] * SEQUENCE, len(self.languages)))
+            scores[at] = memo.scores([w for _, words in pieces for w in words])
+            filled = np.bincount(at // SEQUENCE, minlength=first[-1])
+            p = posteriors(scores.reshape(first[-1], SEQUENCE, -1), filled, self.transitions)[0].reshape(scores.shape)[at]
+            best, start = p.argmax(axis=1), 0
+            for (i, _), n in zip(pieces, lengths):
+                own = best[start:start + n]
+                totals[i] += p[start:start + n].sum(axis=0)
+                ends = np.r_[np.flatnonzero(own[1:] != own[:-1]) + 1, n]
+                runs[i] += [{"lang": self.languages[own[e - 1]], "words": int(k)} for e, k in zip(ends, np.diff(np.r_[0, ends]))]
+                start += n
+            pieces.clear()
+
+        waiting = 0
+        for i, text in enumerate(texts):
             words = WORD.findall((text or "").lower())
             if not self.languages or not any(c.isalpha() for w in words for c in w):
-                yield {"lang": UNKNOWN, "score": 0.0, "runs": []}
                 continue
-            total, runs = np.zeros(len(self.languages)), []
-            for at in range(0, len(words), SEQUENCE * SEQUENCES_PER_STEP):
-                p = self.probabilities(memo.scores(words[at:at + SEQUENCE * SEQUENCES_PER_STEP]))
-                total += p.sum(axis=0)
-                best = p.argmax(axis=1)
-                ends = np.r_[np.flatnonzero(best[1:] != best[:-1]) + 1, len(best)]
-                runs += [{"lang": self.languages[best[e - 1]], "words": int(n)} for e, n in zip(ends, np.diff(np.r_[0, ends]))]
-            top = int(total.argmax())
-            yield {"lang": self.languages[top], "score": min(1.0, float(total[top] / len(words))), "runs": runs}
+            sizes[i] = len(words)
+            for at in range(0, len(words), WORDS_PER_STEP):
+                pieces.append((i, words[at:at + WORDS_PER_STEP]))
+                waiting += len(pieces[-1][1])
+                if waiting >= WORDS_PER_STEP:
+                    decode()
+                    waiting = 0
+        if pieces:
+            decode()
+        top = totals.argmax(axis=1)
+        return [{"lang": self.languages[top[i]], "score": min(1.0, float(totals[i, top[i]] / n)), "runs": runs[i]} if n
+                else {"lang": UNKNOWN, "score": 0.0, "runs": []} for i, n in enumerate(sizes)]
 
 
 class _Memo(dict):
@@ -205,7 +220,7 @@ def language_of(labeller: WordLabeller, spark):
     @F.arrow_udf(LABELS)
     def label(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in texts:
-            yield pa.array(list(shared.value.label(batch.to_pylist())), _LABELS)
+            yield pa.array(shared.value.label(batch.to_pylist()), _LABELS)
 
     return lambda text: label((F.col(text) if isinstance(text, str) else text).cast("string"))
 
