@@ -20,11 +20,11 @@ from pyspark.sql import functions as F
 
 from panelforge.llm.tables import stored, text_or_empty
 
-WORD_SLOTS = 1 << 18
+WORD_SLOTS = 1 << 16
 
 
 def _words(text: str = "text") -> Column:
-    return F.filter(F.split(F.lower(F.translate(text_or_empty(text), "\n\r\t", "   ")), " "), lambda w: w != "")
+    return F.array_remove(F.split(F.lower(F.translate(text_or_empty(text), "\n\r\t", "   ")), " "), "")
 
 
 @dataclass
