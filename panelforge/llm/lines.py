@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelforge.llm.components import linked_groups
+from panelforge.llm.tables import stored
 
 
 def _let(value: Column, use) -> Column:
@@ -100,15 +101,19 @@ def repeated_lines(docs: DataFrame, edits: int = 2, min_chars: int = 24) -> Data
     lines = (docs.where("doc_id is not null and text is not null")
              .select("doc_id", F.posexplode(F.split(F.col("text").cast("string"), "\n")).alias("line_no", "line"))
              .where(F.trim("line") != "").withColumn("node", F.xxhash64("line")))
-    distinct = lines.select("node", "line").where(F.length("line") >= min_chars).dropDuplicates(["node"])
+    distinct = stored(lines.select("node", "line").where(F.length("line") >= min_chars).dropDuplicates(["node"]), "distinct-lines")
+    # A bit per slot of words telling whether their number is odd. One edit changes, joins or splits at most three words.
+    odd_words = F.expr("aggregate(split(line, ' '), 0L, (bits, w) -> bits ^ shiftleft(1L, int(pmod(xxhash64(w), 64))))")
     postings = distinct.select(F.explode(segment_keys(F.col("line"), edits)).alias("block"), "node",
-                               F.lit(0).alias("rank"), F.length("line").alias("size"))
+                               F.lit(0).alias("rank"), F.length("line").alias("size"), odd_words.alias("odd_words"))
+    possible = ((F.abs(F.col("x.size") - F.col("y.size")) <= edits)
+                & (F.bit_count(F.col("x.odd_words").bitwiseXOR(F.col("y.odd_words"))) <= 3 * edits))
 
     def verified(pairs: DataFrame) -> DataFrame:
         text = lambda c: distinct.select(F.col("node").alias(c), F.col("line").alias(f"line_{c}"))
         return pairs.join(text("a"), "a").join(text("b"), "b").where(within_edits(F.col("line_a"), F.col("line_b"), edits)).select("a", "b")
 
-    near = linked_groups(postings, F.abs(F.col("x.size") - F.col("y.size")) <= edits, verified)
+    near = linked_groups(postings, possible, verified)
     places = lines.select("doc_id", "line_no", "node").join(near, "node", "left").select(
         "doc_id", "line_no", F.coalesce("component", "node").alias("class_id")).distinct()
     by_doc = places.groupBy("class_id", "doc_id").agg(F.min("line_no").alias("line_no"), F.count("*").alias("n"))
