@@ -62,12 +62,14 @@ def to_whole_int(c) -> Column:
 
 
 def to_timestamp_iso(c) -> Column:
-    """Parse ISO-8601 text in any common layout; no zone means session zone.
+    """Parse ISO-8601 text in any common layout; no zone means UTC, whatever the session's zone.
 
-    Sessions built by this package run in UTC, so a missing offset means
-    UTC. Unparsable text and null give null.
+    Unparsable text and null give null.
     """
-    return strip_space(c).try_cast("timestamp")
+    s = strip_space(c)
+    zoned = F.when(s.rlike(r"^\d{4}-\d{1,2}-\d{1,2}$"), F.concat(s, F.lit("T00:00:00Z")))
+    zoned = zoned.when(s.rlike(r"\d[T ]\d{1,2}:\d{1,2}(:\d{1,2}(\.\d*)?)?$"), F.concat(s, F.lit("Z")))
+    return zoned.otherwise(s).try_cast("timestamp")
 
 
 def is_std_base64(c) -> Column:

@@ -9,7 +9,6 @@ MLlib; only coefficients, fitted scalars and metric rows reach the driver.
 
 from __future__ import annotations
 
-import math
 import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
@@ -26,7 +25,9 @@ from panelforge.operators.evaluate import metrics_from_counts
 from panelforge.operators.folds import with_class_weights
 
 MISSING = "missing"
-ROWS_PER_TASK = 500_000
+# Iterative learners run a Spark job per step. Bootstrap samples depend on the partitioning, so it is
+# fixed; raise it for training tables of millions of rows.
+FIT_PARTITIONS = 1
 UNLIMITED_DEPTH = 30  # MLlib's largest tree depth
 
 
@@ -186,14 +187,9 @@ def fit_model(name: str, train: DataFrame, numeric: list[str], categorical: list
     if name == "majority":
         return FittedModel(name, params, prep, None, train)
     weighted = with_class_weights(train)
-    stats = weighted.agg(F.sum("weight"), F.count(F.lit(1))).first()
-    total_w, n = float(stats[0] or 1.0), int(stats[1])
+    total_w = float(weighted.agg(F.sum("weight")).first()[0] or 1.0)
     est = _estimator(name, params, total_w)
-    # Iterative learners run one Spark job per step; tasks over a few
-    # hundred rows cost more in scheduling than in work, so the training
-    # table gets one partition per ROWS_PER_TASK rows (never more than it has).
-    parts = max(1, math.ceil(n / ROWS_PER_TASK))
-    prepared = prep.pipeline().transform(weighted).select("features", "label", "weight").coalesce(parts)
+    prepared = prep.pipeline().transform(weighted).select("features", "label", "weight").coalesce(FIT_PARTITIONS)
     clf = est.fit(prepared)
     model = PipelineModel(stages=list(prep.pipeline().stages) + [clf])
     return FittedModel(name, params, prep, model, train)
@@ -231,58 +227,84 @@ def fold_metrics(scored: DataFrame, keys: list[str]) -> DataFrame:
     return metrics_from_counts(counts)
 
 
-def _fold_scores(name: str, train_folds: DataFrame, k: int, numeric: list[str], categorical: list[str],
-                 params: dict | None) -> DataFrame:
-    fit_rows = train_folds.where(F.col("fold") != k).drop("fold")
-    held = train_folds.where(F.col("fold") == k)
-    fm = fit_model(name, fit_rows, numeric, categorical, params)
-    scored = fm.score(held).select(F.lit(name).alias("model"), F.lit(k).alias("fold"), "label", "prediction")
-    # Only the fold's four confusion counts come back (one row).
-    return fold_metrics(scored, ["model", "fold"]).first()
+@dataclass
+class EncodedFold:
+    """One fold with its preprocessing fitted and applied; every model of a search reads the same rows."""
 
+    number: int
+    fit_rows: DataFrame
+    held_out: DataFrame
+    total_weight: float
 
-def cross_validate(train_folds: DataFrame, numeric: list[str], categorical: list[str],
-                   models: list[str] | None = None, params: dict[str, dict] | None = None,
-                   parallelism: int | None = None) -> DataFrame:
-    """Per model: fold means of F1, balanced accuracy, precision, recall;
-    population std of F1; wall time. Preprocessing is refitted per fold.
 
-    ``train_folds`` carries a ``fold`` column. Fold fits are independent
-    Spark jobs and are submitted ``parallelism`` at a time, as MLlib's
-    ``CrossValidator`` does. A model that fails is reported with its error
-    instead of stopping the run.
+def encode_folds(train_folds: DataFrame, numeric: list[str], categorical: list[str]) -> list[EncodedFold]:
+    """Refit preprocessing on the other folds of each ``fold`` and keep the encoded rows."""
+    def encode(k: int) -> EncodedFold:
+        fit_rows = with_class_weights(train_folds.where(F.col("fold") != k).drop("fold"))
+        encoder = fit_prep(fit_rows, numeric, categorical).pipeline()
+        fitted = encoder.transform(fit_rows).select("features", "label", "weight").coalesce(FIT_PARTITIONS).persist()
+        held = encoder.transform(train_folds.where(F.col("fold") == k)).select("features", "label").coalesce(FIT_PARTITIONS).persist()
+        return EncodedFold(k, fitted, held, float(fitted.agg(F.sum("weight")).first()[0] or 1.0))
+
+    numbers = sorted(r["fold"] for r in train_folds.select("fold").distinct().collect())
+    with ThreadPoolExecutor(max_workers=max(1, len(numbers))) as pool:
+        return list(pool.map(encode, numbers))
+
+
+def _fold_scores(name: str, params: dict, fold: EncodedFold) -> tuple:
+    """The fold's four metrics of one model, and the seconds it took."""
+    start = time.time()
+    if name == "majority":
+        scored = majority_scores(fold.fit_rows, fold.held_out)
+    else:
+        model = _estimator(name, dict(DEFAULTS.get(name, {}), **params), fold.total_weight).fit(fold.fit_rows)
+        chance = vector_to_array("probability")[1]
+        scored = model.transform(fold.held_out).select("label", (chance >= 0.5).cast("int").alias("prediction"))
+    # Only one row of counts comes back.
+    return fold_metrics(scored.withColumn("fold", F.lit(fold.number)), ["fold"]).first(), time.time() - start
+
+
+def _evaluate(encoded: list[EncodedFold], candidates: list[tuple[str, dict]], parallelism: int | None) -> list[tuple]:
+    """Fold means per candidate: F1, its deviation, balanced accuracy, precision, recall, folds, seconds, error.
+
+    All fits of all candidates share one pool, so that short ones fill the gaps of long ones.
     """
-    spark = train_folds.sparkSession
-    models = models or MODEL_NAMES
-    params = params or {}
-    folds = sorted(r["fold"] for r in train_folds.select("fold").distinct().collect())
     if parallelism is None:
-        parallelism = min(len(folds), max(1, spark.sparkContext.defaultParallelism // 2))
-    results = []
+        parallelism = encoded[0].fit_rows.sparkSession.sparkContext.defaultParallelism if encoded else 1
+    rows = []
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        for name in models:
-            start = time.time()
+        waiting = [[pool.submit(_fold_scores, name, params, fold) for fold in encoded] for name, params in candidates]
+        for futures in waiting:
             try:
-                futures = [pool.submit(_fold_scores, name, train_folds, k, numeric, categorical, params.get(name))
-                           for k in folds]
-                per_fold = [f.result() for f in futures]
-                results.append((name, per_fold, time.time() - start, None))
-            except Exception as exc:  # a failing model is reported, the others still run
-                results.append((name, [], time.time() - start, f"{type(exc).__name__}: {exc}"[:500]))
-    rows = []
-    for name, per_fold, elapsed, err in results:
-        if per_fold:
-            f1 = [r["f1"] for r in per_fold]
-            m = _mean(f1)
-            std = (sum((x - m) ** 2 for x in f1) / len(f1)) ** 0.5
-            rows.append((name, m, std, _mean([r["balanced_accuracy"] for r in per_fold]),
-                         _mean([r["precision"] for r in per_fold]), _mean([r["recall"] for r in per_fold]),
-                         len(per_fold), float(elapsed), err))
-        else:
-            rows.append((name, None, None, None, None, None, 0, float(elapsed), err))
-    return spark.createDataFrame(rows, "model string, cv_f1 double, cv_f1_std double, cv_balanced_accuracy double, "
-                                       "cv_precision double, cv_recall double, folds int, cv_time_sec double, "
-                                       "error string")
+                results = [f.result() for f in futures]
+            except Exception as exc:  # a failing candidate is reported, the others still run
+                rows.append((None, None, None, None, None, 0, None, f"{type(exc).__name__}: {exc}"[:500]))
+                continue
+            f1 = [r["f1"] for r, _ in results]
+            spread = (sum((x - _mean(f1)) ** 2 for x in f1) / len(f1)) ** 0.5
+            rows.append((_mean(f1), spread, *[_mean([r[c] for r, _ in results]) for c in ("balanced_accuracy", "precision", "recall")],
+                         len(f1), float(sum(s for _, s in results)), None))
+    return rows
+
+
+SCORES = ("cv_f1 double, cv_f1_std double, cv_balanced_accuracy double, cv_precision double, cv_recall double, "
+          "folds int, cv_time_sec double, error string")
+
+
+def cross_validate(train_folds: DataFrame, numeric: list[str], categorical: list[str],
+                   models: list[str] | None = None, params: dict[str, dict] | None = None,
+                   parallelism: int | None = None, encoded: list[EncodedFold] | None = None) -> DataFrame:
+    """Per model: fold means of F1, balanced accuracy, precision, recall; population std of F1; time of its fits.
+
+    ``train_folds`` carries a ``fold`` column; preprocessing is refitted per
+    fold, or taken from ``encoded``. Fits are independent Spark jobs and run
+    ``parallelism`` at a time. A model that fails is reported with its error
+    instead of stopping the run.
+    """
+    models, params = models or MODEL_NAMES, params or {}
+    encoded = encoded or encode_folds(train_folds, numeric, categorical)
+    scores = _evaluate(encoded, [(name, params.get(name) or {}) for name in models], parallelism)
+    return train_folds.sparkSession.createDataFrame([(n, *s) for n, s in zip(models, scores)], f"model string, {SCORES}")
 
 
 def _mean(xs: list[float]) -> float:
@@ -297,17 +319,17 @@ def grid_points(name: str) -> list[dict]:
     return points
 
 
-def grid_search(train_folds: DataFrame, numeric: list[str], categorical: list[str], name: str,
-                metric: str = "cv_f1") -> tuple[dict, DataFrame]:
-    """Best grid point by mean CV ``metric`` on the same folds (ties to grid order)."""
-    spark = train_folds.sparkSession
-    rows = []
-    for i, p in enumerate(grid_points(name)):
-        r = cross_validate(train_folds, numeric, categorical, [name], {name: p}).first()
-        rows.append((i, str(sorted(p.items())), r[metric], r["cv_time_sec"]))
-    best_i = max(rows, key=lambda r: (r[2] if r[2] is not None else float("-inf"), -r[0]))[0]
-    table = spark.createDataFrame(rows, "point int, params string, score double, cv_time_sec double")
-    return grid_points(name)[best_i], table
+def grid_search(train_folds: DataFrame, numeric: list[str], categorical: list[str], name: str, metric: str = "cv_f1",
+                encoded: list[EncodedFold] | None = None) -> tuple[dict, DataFrame]:
+    """Best grid point by mean CV ``metric`` on the same folds (ties to grid order), and the scores of all points."""
+    points = grid_points(name)
+    encoded = encoded or encode_folds(train_folds, numeric, categorical)
+    scores = _evaluate(encoded, [(name, p) for p in points], None)
+    table = train_folds.sparkSession.createDataFrame(
+        [(i, str(sorted(p.items())), *s) for i, (p, s) in enumerate(zip(points, scores))], f"point int, params string, {SCORES}")
+    table = table.withColumn("score", F.col(metric))
+    best = table.orderBy(F.col("score").desc_nulls_last(), "point").first()["point"]
+    return points[best], table
 
 
 def select_model(leaderboard: DataFrame, metric: str = "cv_f1") -> str:

@@ -16,6 +16,7 @@ from pyspark import StorageLevel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Window
 
+from panelforge.functions import to_timestamp_iso
 from panelforge.operators import clean, evaluate, features, folds, forecast, marts, models, profile, quality
 from panelforge.plans import backtest
 from panelforge.plans import gold as G
@@ -524,10 +525,11 @@ def grid_search(spark: SparkSession, root: str) -> DataFrame:
     prepared, chosen = _train_rows(spark, root)
     numeric, categorical = _feature_sets(chosen)
     train = folds.group_folds(prepared.where(F.col("split") == "train")).persist()
-    board = models.cross_validate(train, numeric, categorical).persist()
+    encoded = models.encode_folds(train, numeric, categorical)
+    board = models.cross_validate(train, numeric, categorical, encoded=encoded).persist()
     leader = models.select_model(board.where(F.col("model") != "majority"))
-    _, table = models.grid_search(train, numeric, categorical, leader)
-    return table.select(F.lit(leader).alias("model"), "*")
+    _, table = models.grid_search(train, numeric, categorical, leader, encoded=encoded)
+    return table.select(F.lit(leader).alias("model"), "point", "params", "score", "cv_time_sec")
 
 
 def batch_score(spark: SparkSession, root: str) -> DataFrame:
@@ -650,7 +652,7 @@ def export_translated(spark: SparkSession, root: str) -> DataFrame:
 
 def _split_records(spark: SparkSession, root: str, cutoff: str):
     records = load_raw(spark, root).stream_records
-    t = F.to_timestamp(F.lit(cutoff))
+    t = to_timestamp_iso(F.lit(cutoff))
     return records.where(F.col("arrival_ts") < t), records.where(F.col("arrival_ts") >= t)
 
 

@@ -14,7 +14,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+
+from panelforge.sources.tables import table_path
 
 # Cell texts read as missing values (the usual CSV reader defaults).
 NA_TOKENS = ["", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>",
@@ -38,19 +39,28 @@ class MissingSourceError(FileNotFoundError):
     """A required extract was not found; the other tables were still loaded."""
 
 
-def to_snake_case(name: str) -> str:
-    """NFKD, drop non-ASCII, runs of other characters -> '_', trim '_', lower-case."""
-    s = unicodedata.normalize("NFKD", name).encode("ascii", "ignore").decode("ascii")
-    s = re.sub(r"[^0-9A-Za-z]+", "_", s).strip("_").lower()
-    return s or "column"
+class HeaderCollisionError(ValueError):
+    """Two headers of one extract have the same standard form."""
+
+
+def standard_header(header: str) -> str:
+    """Lower-case ASCII words joined by underscores; ``column`` if nothing is left.
+
+    Accents are dropped with their letter kept, other non-ASCII characters are
+    dropped whole, and camel case is not split.
+    """
+    plain = "".join(c for c in unicodedata.normalize("NFKD", header) if c.isascii())
+    return "_".join(re.findall("[a-z0-9]+", plain.lower())) or "column"
 
 
-def standardize_columns(df: DataFrame) -> DataFrame:
-    names = [to_snake_case(c) for c in df.columns]
-    dup = sorted({n for n in names if names.count(n) > 1})
-    if dup:
-        raise ValueError(f"standardized headers collide: {dup}")
-    return df.toDF(*names)
+def with_standard_headers(df: DataFrame) -> DataFrame:
+    by_name: dict[str, list[str]] = {}
+    for header in df.columns:
+        by_name.setdefault(standard_header(header), []).append(header)
+    if len(by_name) < len(df.columns):
+        clashes = {name: headers for name, headers in by_name.items() if len(headers) > 1}
+        raise HeaderCollisionError(f"headers with the same standard form: {clashes}")
+    return df.toDF(*by_name)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -88,46 +98,46 @@ def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_source(spark: SparkSession, path: str) -> DataFrame:
+    """An extract as text columns.
+
+    A CSV gets a first column ``line_no``, its rows numbered in file order, and
+    its missing-value tokens become null. Parquet values are left as they are,
+    and an existing ``line_no`` stays a number.
+    """
     if path.endswith(".parquet"):
         df = spark.read.parquet(path)
-    else:
-        df = read_csv_text(spark, path)
-    cols = []
-    for c in df.columns:
-        v = F.col(f"`{c}`").cast("string")
-        cols.append(F.when(v.isin(*NA_TOKENS), F.lit(None).cast("string")).otherwise(v).alias(c))
-    return df.select(*cols)
+        return df.select(*[F.col(f"`{c}`").cast("bigint" if c == "line_no" else "string").alias(c) for c in df.columns])
+    df = read_csv_text(spark, path)
+    cells = [F.when(~F.col(f"`{c}`").isin(*NA_TOKENS), F.col(f"`{c}`")).alias(c) for c in df.columns]
+    # One file is one task when quoted cells may hold line breaks, so the ids rise in file order.
+    return df.select(F.monotonically_increasing_id().alias("line_no"), *cells)
 
 
 def ingest(spark: SparkSession, sources: dict[str, str], out_root: str) -> DataFrame:
-    """Load every manifest table into ``<out_root>/<table>`` (replacing it).
+    """Load every manifest table into ``<out_root>/<table>.parquet`` (replacing it).
 
-    Returns one status row per manifest table: loaded, skipped (optional
-    and absent) or missing (required and absent). A missing required table
-    fails the run after the others have loaded.
+    Returns one status row per manifest table: loaded, skipped (optional and
+    absent) or missing (required and absent). Every table is tried; afterwards
+    the run fails if a required one is missing or headers of one collide.
     """
-    rows, missing = [], []
+    rows, missing, clashes = [], [], []
     for e in MANIFEST:
         path = sources.get(e.table)
-        present = path is not None and _exists(spark, path)
-        if not present:
+        if path is None or not _exists(spark, path):
             rows.append((e.table, "missing" if e.required else "skipped", None, None, None))
-            if e.required:
-                missing.append(e.table)
+            missing += [e.table] if e.required else []
             continue
         try:
-            df = standardize_columns(read_source(spark, path))
-        except AnalysisException:
-            rows.append((e.table, "missing" if e.required else "skipped", None, None, None))
-            if e.required:
-                missing.append(e.table)
+            df = with_standard_headers(read_source(spark, path))
+        except HeaderCollisionError as clash:
+            clashes.append(f"{e.table}: {clash}")
             continue
-        dest = f"{out_root.rstrip('/')}/{e.table}"
+        dest = table_path(out_root, e.table)
         df.write.mode("overwrite").parquet(dest)
-        n = spark.read.parquet(dest).count()
+        n = spark.read.schema(df.schema).parquet(dest).count()
         rows.append((e.table, "loaded", n, len(df.columns), ",".join(df.columns)))
-    status = spark.createDataFrame(rows, "table_name string, status string, row_count bigint, column_count int, "
-                                         "columns string")
     if missing:
         raise MissingSourceError(f"required extracts missing: {missing}")
-    return status
+    if clashes:
+        raise HeaderCollisionError("; ".join(clashes))
+    return spark.createDataFrame(rows, "table_name string, status string, row_count bigint, column_count int, columns string")

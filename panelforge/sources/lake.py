@@ -15,16 +15,16 @@ def _layout(df: DataFrame, partition_cols: list[str], files_per_partition: int,
             sort_cols: list[str] | None) -> DataFrame:
     """Cluster rows so each output partition is written by few tasks.
 
-    Rows of one (partition value) go to ``files_per_partition`` tasks,
-    chosen by a hash of every other column, so a large partition is split
-    across tasks instead of landing on one.
+    Rows are gathered by partition value, and adaptive execution splits a
+    value that is too large for one task. ``files_per_partition`` deals the
+    rows of each value to that many tasks from the start.
     """
     if files_per_partition > 1:
         others = [c for c in df.columns if c not in partition_cols][:4]
         salt = F.pmod(F.xxhash64(*others), F.lit(files_per_partition))
         df = df.repartition(*partition_cols, salt)
     else:
-        df = df.repartition(*partition_cols)
+        df = df.hint("rebalance", *partition_cols)
     if sort_cols:
         df = df.sortWithinPartitions(*sort_cols)
     return df
@@ -43,7 +43,8 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: list[str], files
     if dynamic:
         w = w.option("partitionOverwriteMode", "dynamic")
     w.partitionBy(*partition_cols).parquet(path)
-    return df.sparkSession.read.parquet(path).count()
+    # An empty table has no file to take a schema from.
+    return df.sparkSession.read.schema(df.schema).parquet(path).count()
 
 
 def write_single(df: DataFrame, path: str, sort_cols: list[str] | None = None) -> int:
@@ -52,7 +53,7 @@ def write_single(df: DataFrame, path: str, sort_cols: list[str] | None = None) -
     if sort_cols:
         out = df.repartition(1).sortWithinPartitions(*sort_cols)
     out.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path).count()
+    return df.sparkSession.read.schema(df.schema).parquet(path).count()
 
 
 def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -9,10 +9,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.utils import AnalysisException
 
 from panelforge.schema import BRONZE_COLUMNS, STREAM_SCHEMA, bronze_schema
 
 BRONZE_TABLES = list(BRONZE_COLUMNS)
+OPTIONAL_TABLES = {"state_literacy_indicator"}
 
 
 def table_path(root: str, table: str) -> str:
@@ -20,8 +22,13 @@ def table_path(root: str, table: str) -> str:
 
 
 def read_bronze(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """All-text Bronze extract with its ``line_no``."""
-    return spark.read.schema(bronze_schema(table)).parquet(table_path(root, table))
+    """All-text Bronze extract with its ``line_no``. An optional extract that is not there reads as empty."""
+    try:
+        return spark.read.schema(bronze_schema(table)).parquet(table_path(root, table))
+    except AnalysisException as exc:
+        if table in OPTIONAL_TABLES and exc.getCondition() == "PATH_NOT_FOUND":
+            return spark.createDataFrame([], bronze_schema(table))
+        raise
 
 
 def spread(df: DataFrame) -> DataFrame:

@@ -38,11 +38,11 @@ def test_changed_partitions_find_only_differences(spark):
 
 
 def test_headers_are_standardized():
-    assert bronze.to_snake_case("Código Município") == "codigo_municipio"
-    assert bronze.to_snake_case("  __taxa (%)__ ") == "taxa"
-    assert bronze.to_snake_case("ñ!") == "n"
-    assert bronze.to_snake_case("???") == "column"
-    assert bronze.to_snake_case("CamelCase") == "camelcase"
+    assert bronze.standard_header("Código Município") == "codigo_municipio"
+    assert bronze.standard_header("  __taxa (%)__ ") == "taxa"
+    assert bronze.standard_header("ñ!") == "n"
+    assert bronze.standard_header("???") == "column"
+    assert bronze.standard_header("CamelCase") == "camelcase"
 
 
 def test_csv_ingest_reads_latin1_gzip_and_nulls_tokens(spark, scratch):
@@ -59,10 +59,10 @@ def test_csv_ingest_reads_latin1_gzip_and_nulls_tokens(spark, scratch):
                                                         os.path.join(scratch, "bronze")).collect()}
     d = status["municipality_directory"]
     assert d["status"] == "loaded" and d["row_count"] == 2
-    assert d["columns"] == "id_municipio,sigla_uf,nome,nome_uf,nome_regiao"
+    assert d["columns"] == "line_no,id_municipio,sigla_uf,nome,nome_uf,nome_regiao"
     assert status["state_literacy_indicator"]["status"] == "skipped"
     rows = {r["id_municipio"]: r for r in spark.read.parquet(os.path.join(scratch, "bronze",
-                                                                           "municipality_directory")).collect()}
+                                                                           "municipality_directory.parquet")).collect()}
     assert rows["2900108"]["nome"] == "Abaíra"
     assert rows["15"]["sigla_uf"] is None and rows["15"]["nome"] == "Santa, Rita" and rows["15"]["nome_uf"] is None
 
@@ -78,7 +78,7 @@ def test_missing_required_extract_fails_after_loading_the_rest(spark, scratch):
         raise AssertionError("expected a failure")
     except bronze.MissingSourceError:
         pass
-    assert spark.read.parquet(os.path.join(out, "state_codes")).count() == 1
+    assert spark.read.parquet(os.path.join(out, "state_codes.parquet")).count() == 1
 
 
 def test_translation_skips_taken_names_and_keeps_order(spark):
