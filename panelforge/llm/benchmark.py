@@ -145,6 +145,9 @@ def _without(texts: pa.Array, hits: pa.Array) -> pa.Array:
     out = []
     for text, ranges in zip(texts.cast(pa.large_binary()), hits):
         text, keep, done = text.as_py(), [], 0
+        if text is None:
+            out.append(None)
+            continue
         places = [m.span() for m in WORD.finditer(text)]
         for r in ranges.as_py():
             keep.append(text[done:places[r["first"]][0]])
