@@ -9,12 +9,17 @@ that meet are verified by a banded bit-parallel edit distance.
 
 from __future__ import annotations
 
+from functools import reduce
+from string import ascii_lowercase
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelforge.llm.components import linked_groups
 from panelforge.llm.tables import stored
 
+COUNTED = ascii_lowercase + " 01234"
+
 
 def _let(value: Column, use) -> Column:
     """``use(value)`` with the value computed once."""
@@ -86,6 +91,18 @@ def segment_keys(line: Column, edits: int) -> Column:
     return F.array_distinct(F.array(*keys))
 
 
+def character_counts(line: str) -> Column:
+    """How often each of 32 characters occurs, modulo four, in two bits each.
+
+    The bits are a Gray code: raising or lowering a count by one flips one bit.
+    """
+    def code(c: str) -> Column:
+        count = (F.octet_length(line) - F.octet_length(F.replace(F.col(line), F.lit(c), F.lit("")))).bitwiseAND(F.lit(3))
+        return count.bitwiseXOR(F.shiftright(count, 1)).cast("long")
+
+    return reduce(Column.bitwiseOR, [F.shiftleft(code(c), 2 * i) for i, c in enumerate(COUNTED)])
+
+
 def repeated_lines(docs: DataFrame, edits: int = 2, min_chars: int = 24) -> DataFrame:
     """Every line that occurs more than once in the corpus, edited copies included.
 
@@ -101,13 +118,12 @@ def repeated_lines(docs: DataFrame, edits: int = 2, min_chars: int = 24) -> Data
     lines = (docs.where("doc_id is not null and text is not null")
              .select("doc_id", F.posexplode(F.split(F.col("text").cast("string"), "\n")).alias("line_no", "line"))
              .where(F.trim("line") != "").withColumn("node", F.xxhash64("line")))
-    distinct = stored(lines.select("node", "line").where(F.length("line") >= min_chars).dropDuplicates(["node"]), "distinct-lines")
-    # A bit per slot of words telling whether their number is odd. One edit changes, joins or splits at most three words.
-    odd_words = F.expr("aggregate(split(line, ' '), 0L, (bits, w) -> bits ^ shiftleft(1L, int(pmod(xxhash64(w), 64))))")
-    postings = distinct.select(F.explode(segment_keys(F.col("line"), edits)).alias("block"), "node",
-                               F.lit(0).alias("rank"), F.length("line").alias("size"), odd_words.alias("odd_words"))
+    distinct = lines.select("node", "line").where(F.length("line") >= min_chars).dropDuplicates(["node"])
+    distinct = stored(distinct.select("node", "line", F.length("line").alias("size"), character_counts("line").alias("counts")), "distinct-lines")
+    postings = distinct.select(F.explode(segment_keys(F.col("line"), edits)).alias("block"), "node", F.lit(0).alias("rank"), "size", "counts")
+    # An edit changes at most two counts by one.
     possible = ((F.abs(F.col("x.size") - F.col("y.size")) <= edits)
-                & (F.bit_count(F.col("x.odd_words").bitwiseXOR(F.col("y.odd_words"))) <= 3 * edits))
+                & (F.bit_count(F.col("x.counts").bitwiseXOR(F.col("y.counts"))) <= 2 * edits))
 
     def verified(pairs: DataFrame) -> DataFrame:
         text = lambda c: distinct.select(F.col("node").alias(c), F.col("line").alias(f"line_{c}"))
