@@ -74,14 +74,14 @@ def _segments(size: Column, parts: int) -> list[tuple[Column, Column]]:
     return out
 
 
-def segment_keys(line: Column, edits: int) -> Column:
-    """Keys under which lines within ``edits`` edits of each other meet: one per segment that they can share.
+def segment_keys(line: Column, size: Column, edits: int) -> Column:
+    """Keys under which lines of ``size`` characters within ``edits`` edits of each other meet: one per segment that they can share.
 
     For each length up to ``edits`` below the line's own, the segments of a line of
     that length are looked up here. Edits before and after a segment together
     stay within the limit, which leaves only few places to look at.
     """
-    size, keys = F.length(line), []
+    keys = []
     for less in range(edits + 1):
         for i, (start, length) in enumerate(_segments(size - less, edits + 1)):
             # The first segment with i edits at most before it, or the rest with fewer after it.
@@ -118,9 +118,15 @@ def repeated_lines(docs: DataFrame, edits: int = 2, min_chars: int = 24) -> Data
     lines = (docs.where("doc_id is not null and text is not null")
              .select("doc_id", F.posexplode(F.split(F.col("text").cast("string"), "\n")).alias("line_no", "line"))
              .where(F.trim("line") != "").withColumn("node", F.xxhash64("line")))
-    distinct = lines.select("node", "line").where(F.length("line") >= min_chars).dropDuplicates(["node"])
-    distinct = stored(distinct.select("node", "line", F.length("line").alias("size"), character_counts("line").alias("counts")), "distinct-lines")
-    postings = distinct.select(F.explode(segment_keys(F.col("line"), edits)).alias("block"), "node", F.lit(0).alias("rank"), "size", "counts")
+    distinct = lines.select("node", "line").where(F.length("line") >= min_chars).distinct()
+    distinct = stored(distinct.withColumn("size", F.length("line")), "distinct-lines")
+    keys = distinct.select("node", segment_keys(F.col("line"), F.col("size"), edits).alias("keys"))
+    keys = keys.select("node", F.explode("keys").alias("block")).repartition("block")
+    # Most lines are alone with all of their keys and leave here.
+    crowded = keys.groupBy("block").agg(F.count("*").alias("members")).where("members > 1").select("block")
+    met = stored(keys.join(crowded, "block"), "shared-segments")
+    counts = distinct.join(met.select("node").distinct(), "node").select("node", F.lit(0).alias("rank"), "size", character_counts("line").alias("counts"))
+    postings = met.join(counts, "node")
     # An edit changes at most two counts by one.
     possible = ((F.abs(F.col("x.size") - F.col("y.size")) <= edits)
                 & (F.bit_count(F.col("x.counts").bitwiseXOR(F.col("y.counts"))) <= 2 * edits))

@@ -108,9 +108,11 @@ def test_edit_distance_and_segments_find_every_close_pair(spark):
     pairs = spark.createDataFrame(rows, "a string, b string").where("length(b) > 6")
     for edits in (1, 2, 3):
         close = F.levenshtein("a", "b") <= edits
-        meet = F.arrays_overlap(lines.segment_keys(F.col("a"), edits), lines.segment_keys(F.col("b"), edits))
+        keys = lambda c: lines.segment_keys(F.col(c), F.length(c), edits)
+        meet = F.arrays_overlap(keys("a"), keys("b"))
+        alike = F.bit_count(lines.character_counts("a").bitwiseXOR(lines.character_counts("b"))) <= 2 * edits
         assert pairs.where(close != lines.within_edits(F.col("a"), F.col("b"), edits)).count() == 0
-        assert pairs.where(close & ~meet).count() == 0
+        assert pairs.where(close & ~(meet & alike)).count() == 0
 
 
 def test_repeated_lines_and_their_removal(documents):
