@@ -24,7 +24,10 @@ WORD_SLOTS = 1 << 16
 
 
 def _words(text: str = "text") -> Column:
-    return F.array_remove(F.split(F.lower(F.translate(text_or_empty(text), "\n\r\t", "   ")), " "), "")
+    spaced = text_or_empty(text)
+    for space in "\n\r\t":
+        spaced = F.replace(spaced, F.lit(space), F.lit(" "))
+    return F.array_remove(F.split(F.lower(spaced), " "), "")
 
 
 @dataclass
@@ -139,7 +142,7 @@ def document_rates(docs: DataFrame, model: DomainModel, weights: dict[str, float
 
 def mixed(docs: DataFrame, model: DomainModel, weights: dict[str, float], relative: bool = False) -> DataFrame:
     """``docs`` mixed to ``weights``: rows are repeated or left out as their rate says; columns are unchanged."""
-    members = stored(model.memberships(docs.select("text")).select("mix_tokens", "mix_domains"), "memberships")
+    members = stored(model.memberships(docs), "memberships")
     mixture = fit_mixture(members, model.domains, weights, relative)
     times = F.array_repeat(F.lit(1), copies(mixture.rate(), "doc_id"))
-    return model.memberships(docs).withColumn("mix_copy", F.explode(times)).select(*docs.columns)
+    return members.withColumn("mix_copy", F.explode(times)).select(*docs.columns)
