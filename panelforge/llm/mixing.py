@@ -13,35 +13,87 @@ from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelforge.llm.tables import stored, text_or_empty
 
-WORD_SLOTS = 1 << 16
+# Words that tell domains apart, at most; this bounds the model and what the driver holds.
+VOCABULARY = 2000
 
+STYLE = ["mix_letters", "mix_capitals", "mix_variety"]
 
-def _words(text: str = "text") -> Column:
+
+def _tokens(text: str = "text") -> Column:
     spaced = text_or_empty(text)
     for space in "\n\r\t":
         spaced = F.replace(spaced, F.lit(space), F.lit(" "))
-    return F.array_remove(F.split(F.lower(spaced), " "), "")
+    return F.size(F.array_remove(F.split(spaced, " "), "")).cast("long")
+
+
+def _with_features(docs: DataFrame) -> DataFrame:
+    """``docs`` with its distinct words and three measures of style.
+
+    These are the share of letters among the characters, the share of capitals among the
+    letters, and how varied the words are: the logarithm of the distinct words over
+    that of all words, which hardly depends on the length of the text. A text without words gets 0, 0 and 1.
+    """
+    text = text_or_empty("text")
+    every = docs.withColumn("mix_all", F.array_remove(F.split(F.lower(text), r"[^\p{L}]+"), "")).withColumn("mix_words", F.array_distinct("mix_all"))
+    letters = F.length(F.array_join("mix_all", ""))
+    capitals = F.size(F.split(text, r"\p{Lu}")) - 1
+    variety = F.log1p(F.size("mix_words")) / F.log1p(F.size("mix_all"))
+    return (every.withColumn("mix_letters", letters / F.greatest(F.length(text), F.lit(1)))
+            .withColumn("mix_capitals", capitals / F.greatest(letters, F.lit(1)))
+            .withColumn("mix_variety", F.when(F.size("mix_all") > 0, variety).otherwise(1.0)).drop("mix_all"))
 
 
 @dataclass
 class DomainModel:
-    """A fitted classifier and the names of its classes."""
+    """A fitted classifier and the names of its classes; without labelled documents there is no classifier."""
 
     domains: list[str]
-    model: PipelineModel
+    model: PipelineModel | None
 
     def memberships(self, docs: DataFrame) -> DataFrame:
-        """``docs`` with ``mix_tokens`` and ``mix_domains``, the probability of each domain in order."""
-        rows = self.model.transform(docs.withColumn("mix_words", _words()))
-        return (rows.withColumn("mix_tokens", F.size("mix_words").cast("long")).withColumn("mix_domains", vector_to_array("mix_probability"))
-                .drop("mix_words", "mix_features", "mix_raw", "mix_probability", "mix_best"))
+        """``docs`` with ``mix_tokens`` and ``mix_domains``, the probability of each domain in order.
+
+        A domain without labelled documents has probability 0. If none has any, all are equally likely.
+        """
+        size = len(self.domains)
+        if self.model is None:
+            return docs.withColumn("mix_tokens", _tokens()).withColumn("mix_domains", F.array_repeat(F.lit(1.0 / size), size))
+        rows = self.model.transform(_with_features(docs))
+        known = vector_to_array("mix_probability")
+        # The classifier ends with the last domain that it has seen.
+        every = F.concat(known, F.array_repeat(F.lit(0.0), size - self.model.stages[-1].numClasses))
+        return (rows.withColumn("mix_tokens", _tokens()).withColumn("mix_domains", every)
+                .drop("mix_words", *STYLE, "mix_found", "mix_features", "mix_raw", "mix_probability", "mix_best"))
+
+
+def _telling_words(learned: DataFrame, sizes: dict[float, int], domains: int) -> list[str]:
+    """Words whose presence depends most on the domain, by the chi-square statistic of the best domain.
+
+    ``sizes`` counts the rows of each label.
+    """
+    total = sum(sizes.values())
+    counts = (learned.select("mix_label", F.explode("mix_words").alias("word")).groupBy("word")
+              .agg(F.count("*").alias("n"), *[F.count_if(F.col("mix_label") == d).alias(f"n{d}") for d in range(domains)])
+              .where((F.col("n") >= 5) & (F.col("n") < total)))
+
+    def dependence(d: int) -> Column:
+        share = sizes.get(d, 0) / total
+        if share in (0, 1):
+            return F.lit(0.0)
+        n = F.col("n")
+        return F.pow(F.col(f"n{d}") - n * share, 2) * total / (n * (total - n) * share * (1 - share))
+
+    best = counts.withColumn("dependence", F.greatest(F.lit(0.0), F.lit(0.0), *map(dependence, range(domains))))
+    # 15 is passed by chance about once in 10,000 words.
+    top = best.where("dependence > 15").orderBy(F.desc("dependence"), "word").limit(VOCABULARY)
+    return [r["word"] for r in top.select("word").collect()]
 
 
 def fit_domains(docs: DataFrame, labels: DataFrame, domain: Column, domains: list[str], sample: int = 6000) -> DomainModel:
@@ -49,20 +101,28 @@ def fit_domains(docs: DataFrame, labels: DataFrame, domain: Column, domains: lis
 
     ``domain`` is an expression over ``labels``; rows where it is null or not in
     ``domains`` are left out. At most ``sample`` labelled documents are learned from,
-    chosen by a hash of their id.
+    chosen by a hash of their id. The classifier sees which of the words that tell the
+    domains apart a text holds, and its style.
     """
     known = (labels.select("doc_id", (F.array_position(F.array(*map(F.lit, domains)), domain) - 1).cast("double").alias("mix_label"))
              .where("doc_id is not null and mix_label >= 0").dropDuplicates(["doc_id"])
              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample))
-    # The sample size bounds what is broadcast.
-    rows = docs.select("doc_id", _words().alias("mix_words")).join(F.broadcast(known), "doc_id")
-    features = HashingTF(numFeatures=WORD_SLOTS, binary=True, inputCol="mix_words", outputCol="mix_features")
-    learned = stored(features.transform(rows).select("mix_features", "mix_label"), "labelled-words").repartition(8).cache()
+    # The sample size bounds what is broadcast. Only the texts that meet it are cut into words.
+    rows = docs.select("doc_id", "text").join(F.broadcast(known), "doc_id")
+    learned = stored(_with_features(rows).select("mix_words", *STYLE, "mix_label"), "labelled-words").repartition(8).cache()
+    sizes = {r["mix_label"]: r["count"] for r in learned.groupBy("mix_label").count().collect()}
+    if not sizes:
+        return DomainModel(domains, None)
+    words = _telling_words(learned, sizes, len(domains))
+    steps = [VectorAssembler(inputCols=STYLE, outputCol="mix_features")]
+    if words:
+        found = CountVectorizerModel.from_vocabulary(words, inputCol="mix_words", outputCol="mix_found").setBinary(True)
+        steps = [found, VectorAssembler(inputCols=["mix_found", *STYLE], outputCol="mix_features")]
     regression = LogisticRegression(featuresCol="mix_features", labelCol="mix_label", probabilityCol="mix_probability", rawPredictionCol="mix_raw",
-                                    predictionCol="mix_best", family="multinomial", regParam=0.01, maxIter=25)
-    model = regression.fit(learned)
+                                    predictionCol="mix_best", family="multinomial", regParam=0.001, maxIter=50)
+    model = regression.fit(PipelineModel(steps).transform(learned))
     learned.unpersist()
-    return DomainModel(domains, PipelineModel([features, model]))
+    return DomainModel(domains, PipelineModel([*steps, model]))
 
 
 @dataclass
