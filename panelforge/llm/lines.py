@@ -79,7 +79,8 @@ def segment_keys(line: Column, size: Column, edits: int) -> Column:
 
     For each length up to ``edits`` below the line's own, the segments of a line of
     that length are looked up here. Edits before and after a segment together
-    stay within the limit, which leaves only few places to look at.
+    stay within the limit, which leaves only few places to look at. A line with
+    repetitions can have a key twice.
     """
     keys = []
     for less in range(edits + 1):
@@ -88,7 +89,7 @@ def segment_keys(line: Column, size: Column, edits: int) -> Column:
             low = max(-i, less - (edits - i))
             high = min(i, less + (edits - i))
             keys += [F.xxhash64(F.substring(line, start + 1 + shift, length), size - less, F.lit(i)) for shift in range(low, high + 1)]
-    return F.array_distinct(F.array(*keys))
+    return F.array(*keys)
 
 
 def character_counts(line: str) -> Column:
@@ -122,9 +123,9 @@ def repeated_lines(docs: DataFrame, edits: int = 2, min_chars: int = 24) -> Data
     distinct = stored(distinct.withColumn("size", F.length("line")), "distinct-lines")
     keys = distinct.select("node", segment_keys(F.col("line"), F.col("size"), edits).alias("keys"))
     keys = keys.select("node", F.explode("keys").alias("block")).repartition("block")
-    # Most lines are alone with all of their keys and leave here.
-    crowded = keys.groupBy("block").agg(F.count("*").alias("members")).where("members > 1").select("block")
-    met = stored(keys.join(crowded, "block"), "shared-segments")
+    # Most lines are alone with all of their keys and leave here. Both sides read the node, so they share one exchange.
+    crowded = keys.groupBy("block").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low != high").select("block")
+    met = stored(keys.join(crowded, "block").distinct(), "shared-segments")
     counts = distinct.join(met.select("node").distinct(), "node").select("node", F.lit(0).alias("rank"), "size", character_counts("line").alias("counts"))
     postings = met.join(counts, "node")
     # An edit changes at most two counts by one.
@@ -137,7 +138,9 @@ def repeated_lines(docs: DataFrame, edits: int = 2, min_chars: int = 24) -> Data
 
     near = linked_groups(postings, possible, verified)
     places = lines.select("doc_id", "line_no", "node").join(near, "node", "left").select(
-        "doc_id", "line_no", F.coalesce("component", "node").alias("class_id")).distinct()
+        "doc_id", "line_no", F.coalesce("component", "node").alias("class_id"))
+    # One exchange serves the removal of repeated rows, the counts and the result; a very common line is spread over its documents.
+    places = places.repartition("class_id", "doc_id").distinct()
     by_doc = places.groupBy("class_id", "doc_id").agg(F.min("line_no").alias("line_no"), F.count("*").alias("n"))
     firsts = (by_doc.groupBy("class_id").agg(F.min("doc_id").alias("first_doc"), F.min_by("line_no", "doc_id").alias("first_line"), F.sum("n").alias("n"))
               .where("n > 1").drop("n"))
