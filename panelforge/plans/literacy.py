@@ -533,12 +533,12 @@ def grid_search(spark: SparkSession, root: str) -> DataFrame:
 
 
 def batch_score(spark: SparkSession, root: str) -> DataFrame:
-    """Save the logistic model with its leaderboard, reload it and score the test year."""
-    fm, _ = _fit_and_score(spark, root, "logistic_regression")
+    """Save the logistic model with its metrics on the test year, reload it and score that year."""
+    fm, scored = _fit_and_score(spark, root, "logistic_regression")
     prepared, _ = _train_rows(spark, root)
     path = run_dir(spark, "model")
-    board = spark.createDataFrame([("logistic_regression", str(sorted(fm.params.items())))],
-                                  "model string, params string")
+    board = evaluate.classification_metrics(scored).select(
+        F.lit("logistic_regression").alias("model"), F.lit(str(sorted(fm.params.items()))).alias("params"), "*")
     models.save_model(fm, path, board)
     coefs = models.coefficients(fm)
     coefs.coalesce(1).write.mode("overwrite").parquet(f"{path}/coefficients")

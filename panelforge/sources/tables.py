@@ -31,25 +31,15 @@ def read_bronze(spark: SparkSession, root: str, table: str) -> DataFrame:
         raise
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread an under-split scan over the cluster's cores.
-
-    A source held in fewer splits than the default parallelism (one file
-    with one row group, say) would decode in that many tasks; it is
-    round-robin repartitioned once. Large sources already have more
-    splits than cores and are left as they are.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
-def read_stream_records(spark: SparkSession, root: str) -> DataFrame:
+def read_stream_records(spark: SparkSession, root: str, partitions: int | None = None) -> DataFrame:
     """Stream records as the consumer receives them, read as a batch.
 
-    Decoding (base64 + JSON) is the costliest per-row step, so the scan is
-    spread over all cores when the source is held in few splits.
+    Decoding (base64 and JSON) is the costliest step per row. ``partitions``
+    deals the raw records out to that many tasks first, which pays off for a single
+    file with one row group; it shuffles all payloads, so larger sources are read as they are split.
     """
-    return spread(spark.read.schema(STREAM_SCHEMA).parquet(table_path(root, "stream_records")))
+    records = spark.read.schema(STREAM_SCHEMA).parquet(table_path(root, "stream_records"))
+    return records.repartition(partitions) if partitions else records
 
 
 @dataclass(frozen=True)
