@@ -133,6 +133,8 @@ def repeated_lines(docs: DataFrame, edits: int = 2, min_chars: int = 24) -> Data
                 & (F.bit_count(F.col("x.counts").bitwiseXOR(F.col("y.counts"))) <= 2 * edits))
 
     def verified(pairs: DataFrame) -> DataFrame:
+        # Written pairs have a known size: where they are few, the lines need not be shuffled to meet them.
+        pairs = stored(pairs, "possible-pairs")
         text = lambda c: distinct.select(F.col("node").alias(c), F.col("line").alias(f"line_{c}"))
         return pairs.join(text("a"), "a").join(text("b"), "b").where(within_edits(F.col("line_a"), F.col("line_b"), edits)).select("a", "b")
 
