@@ -3,14 +3,16 @@
 A classifier learned from labelled documents gives each document a probability
 per domain. Each document then gets a rate, how often it is used, such that the
 expected tokens per domain match the targets: a least-squares problem with one
-nonnegative unknown per document, solved by projected gradient steps. A step needs
-only the total of each domain, so it is one small aggregation over the documents.
+nonnegative unknown per document. Its dual has one unknown per domain and is solved
+by Newton steps. A step needs only totals of the domains and of their pairs, so it is
+one small aggregation over the documents.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
@@ -127,24 +129,35 @@ def fit_domains(docs: DataFrame, labels: DataFrame, domain: Column, domains: lis
 
 @dataclass
 class Mixture:
-    """Projected gradient steps; replaying them on a document's domains gives its rate."""
+    """How strongly each domain raises or lowers the rate of a document that belongs to it."""
 
-    steps: list[list[float]]
+    pulls: list[float]
+    least: float
     expected: dict[str, float]
     targets: dict[str, float]
 
     def rate(self, memberships: str | Column = "mix_domains") -> Column:
         p = F.col(memberships) if isinstance(memberships, str) else memberships
-        if not self.steps:
-            return F.lit(1.0)
-        steps = F.array(*[F.array(*map(F.lit, s)) for s in self.steps])
-        # The memberships travel with the rate; otherwise each step would run the classifier again.
-        state = lambda rate, p: F.struct(rate.alias("rate"), p.alias("p"))
-        moved = lambda now, s: F.greatest(F.lit(0.0), now["rate"] - sum(now["p"][d] * s[d] for d in range(len(self.targets))))
-        return F.aggregate(steps, state(F.lit(1.0), p), lambda now, s: state(moved(now, s), now["p"]), lambda now: now["rate"])
-
-
-def fit_mixture(members: DataFrame, domains: list[str], weights: dict[str, float], relative: bool = False, tolerance: float = 1e-3, most_steps: int = 40) -> Mixture:
+        return F.greatest(F.lit(self.least), F.lit(1.0) + sum(p[d] * F.lit(pull) for d, pull in enumerate(self.pulls)))
+
+
+def _totals(members: DataFrame, pulls: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray, float]:
+    """Expected tokens per domain, how they answer to each pull, and the potential that they are the slope of."""
+    size = len(pulls)
+    p, t, free = F.col("mix_domains"), F.col("mix_tokens"), F.col("free")
+    rate, moves = F.greatest(F.lit(least), free), (free > least).cast("double")
+    pairs = [(i, j) for i in range(size) for j in range(i, size)]
+    sums = [t * rate * p[d] for d in range(size)] + [t * moves * p[i] * p[j] for i, j in pairs] + [t * rate * (free - rate / 2)]
+    rows = members.select("mix_domains", "mix_tokens", (F.lit(1.0) + sum(p[d] * F.lit(float(x)) for d, x in enumerate(pulls))).alias("free"))
+    found = np.array(rows.agg(*[F.coalesce(F.sum(s), F.lit(0.0)).alias(f"s{i}") for i, s in enumerate(sums)]).first(), dtype=float)
+    answers = np.zeros((size, size))
+    for (i, j), x in zip(pairs, found[size:-1]):
+        answers[i, j] = answers[j, i] = x
+    return found[:size], answers, found[-1]
+
+
+def fit_mixture(members: DataFrame, domains: list[str], weights: dict[str, float], relative: bool = False, least: float = 0.0,
+                tolerance: float = 1e-3, hold: float = 1e-5) -> Mixture:
     """Rates that bring the expected tokens of each domain to its share of the mixture.
 
     ``members`` has ``mix_tokens`` and ``mix_domains``. With ``relative``, the
@@ -152,28 +165,46 @@ def fit_mixture(members: DataFrame, domains: list[str], weights: dict[str, float
     Otherwise they are the wanted token shares, and the size
     of the mixture follows: as large as needed for every
     wanted domain to keep all it has, so that scarce domains are repeated and only
-    unwanted ones are thinned out. Stops when no domain is off by more than
-    ``tolerance`` of the mixture, or when a step gains less than a twentieth:
-    soft memberships can put a target out of reach.
+    unwanted ones are thinned out. No rate is below ``least``; where that is above 0, the
+    mixture of wanted shares grows as far as it must.
+
+    Stops when no domain is off by more than ``tolerance`` of the mixture, or at the
+    optimum: soft memberships can put a target out of reach. ``hold`` is the weight of
+    rates near 1 against errors of the domains, which makes the optimum unique.
     """
-    wanted = [weights.get(d, 0.0) for d in domains]
-    tokens = lambda rate: [F.coalesce(F.sum(F.col("mix_tokens") * F.col("mix_domains")[d] * rate), F.lit(0.0)) for d in range(len(domains))]
-    have = list(members.agg(*[c.alias(f"d{i}") for i, c in enumerate(tokens(F.lit(1.0)))]).first())
+    wanted = np.array([weights.get(d, 0.0) for d in domains])
+    pulls = np.zeros(len(domains))
+    now, answers, potential = _totals(members, pulls, least)
+    have, known = now, now > 0
     scale = max((h / w for h, w in zip(have, wanted) if w > 0), default=0.0)
-    targets = [w * h if relative else w * scale for h, w in zip(have, wanted)]
-    size = sum(targets)
-    mixture = Mixture([], dict(zip(domains, have)), dict(zip(domains, targets)))
-    now, before = have, float("inf")
-    for _ in range(most_steps):
-        off = max((abs(n - t) for n, t in zip(now, targets)), default=0.0)
-        if off <= tolerance * size or off > before * 0.95:
+    targets = wanted * have if relative else wanted * scale
+    holds = hold * np.where(known, have, 1.0)
+    grows = least > 0 and not relative and bool((wanted * known).any())
+    if grows:
+        wanted = wanted * known
+    # Pulls that are orthogonal to the wanted shares leave the size of the mixture open.
+    ways = np.linalg.svd(wanted[None, :])[2][1:].T if grows else np.eye(len(domains))
+    aims = lambda: wanted / wanted.sum() * now.sum() if grows else targets
+    fixed = np.where(known & (not grows), targets, 0.0)
+    while ways.size and known.any():
+        off = np.abs(now - aims())[known].max()
+        slope = ways.T @ (now - fixed + holds * pulls)
+        if off <= tolerance * aims().sum() or np.abs(slope).max() <= 0.01 * tolerance * have.sum():
+            break
+        # A Newton step, halved until it gains.
+        step = ways @ np.linalg.solve(ways.T @ (answers + np.diag(holds)) @ ways, -slope)
+        worth = lambda x, reached: reached - fixed @ x + holds @ (x * x) / 2
+        before, gain, part = worth(pulls, potential), slope @ (ways.T @ step), 1.0
+        while part > 1e-6:
+            tried = pulls + part * step
+            found = _totals(members, tried, least)
+            if worth(tried, found[2]) <= before + 1e-4 * part * gain:
+                break
+            part /= 2
+        else:
             break
-        before = off
-        # Errors relative to what a domain has, so that small domains converge as fast as large ones.
-        mixture.steps.append([(n - t) / h if h else 0.0 for n, t, h in zip(now, targets, have)])
-        now = list(members.agg(*[c.alias(f"d{i}") for i, c in enumerate(tokens(mixture.rate()))]).first())
-    mixture.expected = dict(zip(domains, now))
-    return mixture
+        pulls, (now, answers, potential) = tried, found
+    return Mixture(pulls.tolist(), least, dict(zip(domains, now.tolist())), dict(zip(domains, aims().tolist())))
 
 
 def copies(rate: Column, *keys: str) -> Column:
