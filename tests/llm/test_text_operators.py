@@ -132,3 +132,17 @@ def test_secrets_are_told_apart_by_their_owners(spark):
     assert [(s.kind, s.start, s.live, s.owners) for s in got[1]] == [("assign", 0, False, 2), ("hex", 9, False, 2)]
     assert [(s.kind, s.start, s.live) for s in got[3]] == [("assign", 0, True), ("hex", 10, True)]
     assert got[4] == [] and [(s.kind, s.start, s.end) for s in got[5]] == [("access", 2, 22)]
+
+
+def test_copies_of_a_document_do_not_make_a_secret_an_example(spark):
+    # Made-up credentials in made-up pages.
+    rnd = random.Random(9)
+    page = lambda value: " ".join(rnd.choices(WORDS, k=60)) + f" {value} " + " ".join(rnd.choices(WORDS, k=60))
+    own, spread, issued = "0a1b2c3d4e5f0a1b2c3d4e5f", "f5e4d3c2b1a0f5e4d3c2b1a0", "ghp_" + "Q7" * 12
+    mirrored = page(own)
+    rows = [(1, mirrored, "a"), (2, mirrored, "b"), (3, mirrored.rsplit(" ", 2)[0] + " edited", "c"), (4, page(own), "a")]
+    rows += [(10 + i, page(spread), "hot") for i in range(12)] + [(30 + i, page(issued), s) for i, s in enumerate("ab")]
+    got = {r.doc_id: r.secrets for r in secrets.secret_scan(spark.createDataFrame(rows, "doc_id int, text string, source string")).collect()}
+    assert all([(s.live, s.owners, s.repositories) for s in got[i]] == [(True, 1, 2)] for i in (1, 2, 3, 4))
+    assert all([(s.live, s.owners, s.repositories) for s in got[10 + i]] == [(False, 1, 12)] for i in range(12))
+    assert all([(s.kind, s.live, s.owners) for s in got[i]] == [("issued", False, 2)] for i in (30, 31))
