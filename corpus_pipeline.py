@@ -32,9 +32,9 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, root: str) -> Data
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Leave out toxic text and keep the good and plain domains at their size."""
+    """Leave out toxic text and repeat the scarcer of good and plain text up to 85 % good and 15 % plain."""
     model = mixing.fit_domains(docs, table(spark, root, "labels"), domain(), DOMAINS)
-    return mixing.mixed(docs, model, {"good": 1.0, "plain": 1.0, "toxic": 0.0}, relative=True)
+    return mixing.mixed(docs, model, {"good": 0.85, "plain": 0.15}, keep=True)
 
 
 def shard(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -231,9 +231,23 @@ def document_rates(docs: DataFrame, model: DomainModel, weights: dict[str, float
                     copies(F.col("rate"), "doc_id").alias("copies")))
 
 
-def mixed(docs: DataFrame, model: DomainModel, weights: dict[str, float], relative: bool = False) -> DataFrame:
-    """``docs`` mixed to ``weights``: rows are repeated or left out as their rate says; columns are unchanged."""
+def _wanted_only(members: DataFrame, domains: list[str], weights: dict[str, float]) -> DataFrame:
+    """Rows that belong to a domain with a weight at least as much as to any other, and how they belong to those domains."""
+    p = F.col("mix_domains")
+    wanted = F.array(*[p[i] if weights.get(d, 0.0) > 0 else F.lit(0.0) for i, d in enumerate(domains)])
+    total = F.aggregate(wanted, F.lit(0.0), lambda a, b: a + b)
+    return members.where(F.array_max(wanted) >= F.array_max(p)).where(total > 0).withColumn("mix_domains", F.transform(wanted, lambda x: x / total))
+
+
+def mixed(docs: DataFrame, model: DomainModel, weights: dict[str, float], relative: bool = False, keep: bool = False) -> DataFrame:
+    """``docs`` mixed to ``weights``: rows are repeated or left out as their rate says; columns are unchanged.
+
+    With ``keep``, only documents whose likeliest domain has no weight are left out. All
+    others stay at least once, and the shares come about by repeating the scarce ones.
+    """
     members = stored(model.memberships(docs), "memberships")
-    mixture = fit_mixture(members, model.domains, weights, relative)
+    if keep:
+        members = _wanted_only(members, model.domains, weights)
+    mixture = fit_mixture(members, model.domains, weights, relative, least=1.0 if keep else 0.0)
     times = F.array_repeat(F.lit(1), copies(mixture.rate(), "doc_id"))
     return members.withColumn("mix_copy", F.explode(times)).select(*docs.columns)
