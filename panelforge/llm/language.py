@@ -26,8 +26,8 @@ SEQUENCE = 64  # words that are decoded together; a longer text is several seque
 WORDS_PER_STEP = 1 << 17
 MEMO_WORDS = 1 << 18
 
-LABELS = "struct<lang:string,score:double,runs:array<struct<lang:string,words:int>>>"
-_LABELS = pa.struct([("lang", pa.string()), ("score", pa.float64()),
+LABELS = "struct<lang:string,score:double,certainty:double,runs:array<struct<lang:string,words:int>>>"
+_LABELS = pa.struct([("lang", pa.string()), ("score", pa.float64()), ("certainty", pa.float64()),
                      ("runs", pa.list_(pa.struct([("lang", pa.string()), ("words", pa.int32())])))])
 
 
@@ -133,6 +133,7 @@ class WordLabeller:
         """Language, score and runs of equally labelled words of each text."""
         memo = self.__dict__.setdefault("_memo", _Memo(self.weights))
         totals, sizes = np.zeros((len(texts), max(1, len(self.languages)))), np.zeros(len(texts), dtype=np.int64)
+        peaks = np.zeros(len(texts))
         runs: list[list[dict]] = [[] for _ in texts]
         pieces: list[tuple[int, list[str]]] = []
 
@@ -149,6 +150,7 @@ class WordLabeller:
             for (i, _), n in zip(pieces, lengths):
                 own = best[start:start + n]
                 totals[i] += p[start:start + n].sum(axis=0)
+                peaks[i] += p[start:start + n].max(axis=1).sum()
                 ends = np.r_[np.flatnonzero(own[1:] != own[:-1]) + 1, n]
                 runs[i] += [{"lang": self.languages[own[e - 1]], "words": int(k)} for e, k in zip(ends, np.diff(np.r_[0, ends]))]
                 start += n
@@ -169,8 +171,9 @@ class WordLabeller:
         if pieces:
             decode()
         top = totals.argmax(axis=1)
-        return [{"lang": self.languages[top[i]], "score": min(1.0, float(totals[i, top[i]] / n)), "runs": runs[i]} if n
-                else {"lang": UNKNOWN, "score": 0.0, "runs": []} for i, n in enumerate(sizes)]
+        return [{"lang": self.languages[top[i]], "score": min(1.0, float(totals[i, top[i]] / n)),
+                 "certainty": min(1.0, float(peaks[i] / n)), "runs": runs[i]} if n
+                else {"lang": UNKNOWN, "score": 0.0, "certainty": 0.0, "runs": []} for i, n in enumerate(sizes)]
 
 
 class _Memo(dict):
@@ -210,8 +213,10 @@ def fit_language_labeller(labelled: DataFrame, per_language: int = 150) -> WordL
 
 
 def language_of(labeller: WordLabeller, spark):
-    """A column function from text to ``lang``, ``score`` (0 to 1) and ``runs``, the languages of its words in order.
+    """A column function from text to ``lang``, ``score``, ``certainty`` and ``runs``, the languages of its words in order.
 
+    ``score`` is the share of the text that ``lang`` has, ``certainty`` how sure the
+    language of a word is on average, whichever it is; both are from 0 to 1.
     Null texts and texts without a letter are ``und`` with score 0. Nothing but
     the text decides; very long texts are labelled whole, in sequences.
     """
@@ -225,8 +230,11 @@ def language_of(labeller: WordLabeller, spark):
     return lambda text: label((F.col(text) if isinstance(text, str) else text).cast("string"))
 
 
-def keep_identified(docs: DataFrame, label, min_score: float = 0.5) -> DataFrame:
-    """Rows whose text has a recognised language with at least ``min_score``; other columns are untouched."""
+def keep_identified(docs: DataFrame, label, min_certainty: float = 0.5) -> DataFrame:
+    """Rows whose words have recognised languages with at least ``min_certainty``; other columns are untouched.
+
+    A text may mix languages in any shares.
+    """
     found: Column = label("text")
     return docs.withColumn("language_found", found).where(
-        (F.col("language_found.lang") != UNKNOWN) & (F.col("language_found.score") >= min_score)).drop("language_found")
+        (F.col("language_found.lang") != UNKNOWN) & (F.col("language_found.certainty") >= min_certainty)).drop("language_found")

@@ -95,6 +95,18 @@ def test_languages_are_learned_and_switches_found(spark):
     assert all(0 <= g.score <= 1 for g in got) and got[0].score > 0.9
 
 
+def test_texts_of_several_languages_are_identified(spark):
+    # Three invented languages with different endings.
+    rnd = random.Random(6)
+    ends = {"no": ["sk", "rn", "ft"], "so": ["lla", "ndo", "ssi"], "we": ["oux", "eau", "ieu"]}
+    say = lambda lang, n: " ".join(rnd.choice("bdgklm") + rnd.choice("aeo") + rnd.choice(ends[lang]) for _ in range(n))
+    labeller = language.fit_language_labeller(spark.createDataFrame([(say(lang, 60), lang) for _ in range(40) for lang in ends], "text string, lang string"))
+    texts = [" ".join([say("no", 40), say("so", 35), say("we", 25)]), "12 + 3", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    kept = language.keep_identified(docs, language.language_of(labeller, spark))
+    assert kept.columns == docs.columns and [r.doc_id for r in kept.collect()] == [0]
+
+
 def test_edit_distance_and_segments_find_every_close_pair(spark):
     rnd = random.Random(2)
     rows = []
