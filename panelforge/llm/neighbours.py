@@ -89,7 +89,9 @@ class Nearest:
                 rows = rows[ids[rows] != own]
                 distances = np.concatenate([distances, np.sqrt(((vectors[rows] - self.queries[i]) ** 2).sum(axis=1))])
                 near = np.concatenate([near, ids[rows]])
-                best = np.lexsort((near, distances))[:self.k]
+                best = np.lexsort((near, distances))
+                # An id that is there more than once counts where it is nearest.
+                best = best[np.sort(np.unique(near[best], return_index=True)[1])[:self.k]]
                 distances, near = distances[best], near[best]
             self.found[i] = distances, near
 
@@ -105,6 +107,7 @@ def _blocks(rows: Iterator, size: int) -> Iterator[list]:
 
 def _search(spark, queries: list, k: int, share: float):
     shared = spark.sparkContext.broadcast((np.array([q.vec_id for q in queries]), np.array([q.embedding for q in queries], dtype=np.float64)))
+    versions = [q.version for q in queries]
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         nearest, waiting, size = Nearest(*shared.value, k, share), [], 0
@@ -116,10 +119,10 @@ def _search(spark, queries: list, k: int, share: float):
                 waiting, size = [], 0
         if size:
             _add(nearest, waiting)
-        for query, (distances, ids) in zip(nearest.ids.tolist(), nearest.found):
+        for query, version, (distances, ids) in zip(nearest.ids.tolist(), versions, nearest.found):
             if len(ids):
-                yield pa.RecordBatch.from_arrays([pa.array([query] * len(ids), pa.int64()), pa.array(ids, pa.int64()), pa.array(distances)],
-                                                 ["query_id", "vec_id", "score"])
+                yield pa.RecordBatch.from_arrays([pa.array([query] * len(ids), pa.int64()), pa.array([version] * len(ids), pa.int64()),
+                                                  pa.array(ids, pa.int64()), pa.array(distances)], ["query_id", "version", "vec_id", "score"])
 
     return search
 
@@ -146,20 +149,22 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, share:
     vec_id. Null, zero and non-finite vectors take no part, nor do rows without
     an id; vectors are only compared with those of their own length. With fewer
     than ``k`` candidates all are returned. Rows repeating a vec_id are no
-    neighbours of each other.
+    neighbours of each other, and a neighbour of others once, where they are nearest.
+    A repeated query row is one query; different vectors with the same vec_id are
+    queries of their own, each with ranks from 1.
 
     Queries are taken in blocks of bounded size, each compared in one scan.
     """
     spark = vectors.sparkSession
     rows = stored(usable(vectors), "vectors")
-    queries = rows.where(is_query)
+    queries = rows.where(is_query).dropDuplicates(["vec_id", "embedding"]).withColumn("version", F.xxhash64("embedding"))
     found = None
     for (length,) in queries.select(F.size("embedding")).distinct().collect():
         same = rows.where(F.size("embedding") == length)
         for block in _blocks(queries.where(F.size("embedding") == length).toLocalIterator(), max(1, QUERY_VALUES_PER_SCAN // length)):
-            part = same.mapInArrow(_search(spark, block, k, share), "query_id bigint, vec_id bigint, score double")
+            part = same.mapInArrow(_search(spark, block, k, share), "query_id bigint, version bigint, vec_id bigint, score double")
             found = part if found is None else found.unionByName(part)
     if found is None:
         return spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
-    place = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
-    return found.withColumn("rank", place).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    place = F.row_number().over(Window.partitionBy("query_id", "version").orderBy("score", "vec_id"))
+    return found.groupBy("query_id", "version", "vec_id").agg(F.min("score").alias("score")).withColumn("rank", place).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
