@@ -9,6 +9,7 @@ MLlib; only coefficients, fitted scalars and metric rows reach the driver.
 
 from __future__ import annotations
 
+import json
 import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
@@ -25,9 +26,8 @@ from panelforge.operators.evaluate import metrics_from_counts
 from panelforge.operators.folds import with_class_weights
 
 MISSING = "missing"
-# Iterative learners run a Spark job per step. Bootstrap samples depend on the partitioning, so it is
-# fixed; raise it for training tables of millions of rows.
-FIT_PARTITIONS = 1
+# Tasks that share the training rows of a fit, unless told otherwise.
+FIT_PARTITIONS = 32
 UNLIMITED_DEPTH = 30  # MLlib's largest tree depth
 
 
@@ -164,6 +164,15 @@ def majority_scores(train: DataFrame, rows: DataFrame) -> DataFrame:
     return rows.select("*", pred.cast("int").alias("prediction"), p.alias("probability"))
 
 
+def _dealt(rows: DataFrame, source: list[str], columns: list[str], partitions: int) -> DataFrame:
+    """``columns`` of ``rows``, in an order that only the values of ``source`` decide.
+
+    Bootstrap samples depend on the partition and the place of a row, so both are the same in every run.
+    """
+    keyed = rows.select(*columns, F.xxhash64(*source).alias("row_key"))
+    return keyed.repartition(partitions, "row_key").sortWithinPartitions("row_key").select(*columns)
+
+
 @dataclass
 class FittedModel:
     name: str
@@ -171,6 +180,7 @@ class FittedModel:
     prep: Prep
     model: PipelineModel | None  # prep stages + classifier; None for the majority baseline
     train: DataFrame
+    partitions: int = FIT_PARTITIONS
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Rows with ``probability`` (of class 1) and ``prediction``."""
@@ -180,19 +190,22 @@ class FittedModel:
 
 
 def fit_model(name: str, train: DataFrame, numeric: list[str], categorical: list[str],
-              params: dict | None = None) -> FittedModel:
-    """Fit preprocessing and one classifier on ``train`` (weights recomputed here)."""
+              params: dict | None = None, partitions: int = FIT_PARTITIONS) -> FittedModel:
+    """Fit preprocessing and one classifier on ``train`` (weights recomputed here).
+
+    ``partitions`` tasks share the rows. Forests depend on it, so it is saved with the model.
+    """
     prep = fit_prep(train, numeric, categorical)
     params = dict(DEFAULTS.get(name, {}), **(params or {}))
     if name == "majority":
-        return FittedModel(name, params, prep, None, train)
+        return FittedModel(name, params, prep, None, train, partitions)
     weighted = with_class_weights(train)
     total_w = float(weighted.agg(F.sum("weight")).first()[0] or 1.0)
     est = _estimator(name, params, total_w)
-    prepared = prep.pipeline().transform(weighted).select("features", "label", "weight").coalesce(FIT_PARTITIONS)
+    prepared = _dealt(prep.pipeline().transform(weighted), train.columns, ["features", "label", "weight"], partitions)
     clf = est.fit(prepared)
     model = PipelineModel(stages=list(prep.pipeline().stages) + [clf])
-    return FittedModel(name, params, prep, model, train)
+    return FittedModel(name, params, prep, model, train, partitions)
 
 
 def coefficients(fm: FittedModel) -> DataFrame:
@@ -237,13 +250,15 @@ class EncodedFold:
     total_weight: float
 
 
-def encode_folds(train_folds: DataFrame, numeric: list[str], categorical: list[str]) -> list[EncodedFold]:
-    """Refit preprocessing on the other folds of each ``fold`` and keep the encoded rows."""
+def encode_folds(train_folds: DataFrame, numeric: list[str], categorical: list[str], partitions: int = FIT_PARTITIONS) -> list[EncodedFold]:
+    """Refit preprocessing on the other folds of each ``fold`` and keep the encoded rows, in ``partitions`` parts."""
+    source = [c for c in train_folds.columns if c != "fold"]
+
     def encode(k: int) -> EncodedFold:
         fit_rows = with_class_weights(train_folds.where(F.col("fold") != k).drop("fold"))
         encoder = fit_prep(fit_rows, numeric, categorical).pipeline()
-        fitted = encoder.transform(fit_rows).select("features", "label", "weight").coalesce(FIT_PARTITIONS).persist()
-        held = encoder.transform(train_folds.where(F.col("fold") == k)).select("features", "label").coalesce(FIT_PARTITIONS).persist()
+        fitted = _dealt(encoder.transform(fit_rows), source, ["features", "label", "weight"], partitions).persist()
+        held = _dealt(encoder.transform(train_folds.where(F.col("fold") == k)), source, ["features", "label"], partitions).persist()
         return EncodedFold(k, fitted, held, float(fitted.agg(F.sum("weight")).first()[0] or 1.0))
 
     numbers = sorted(r["fold"] for r in train_folds.select("fold").distinct().collect())
@@ -340,8 +355,10 @@ def select_model(leaderboard: DataFrame, metric: str = "cv_f1") -> str:
 # --- storage ----------------------------------------------------------------------
 
 def save_model(fm: FittedModel, path: str, leaderboard: DataFrame | None = None) -> None:
-    """Store preprocessing + classifier as one pipeline, with the leaderboard."""
+    """Store preprocessing + classifier as one pipeline, with how it was fitted and the leaderboard."""
     fm.model.write().overwrite().save(f"{path}/pipeline")
+    fitted = fm.train.sparkSession.createDataFrame([(fm.name, json.dumps(fm.params), fm.partitions)], "model string, params string, partitions int")
+    fitted.coalesce(1).write.parquet(f"{path}/pipeline/fitted")
     if leaderboard is not None:
         leaderboard.coalesce(1).write.mode("overwrite").parquet(f"{path}/leaderboard")
 

@@ -51,6 +51,19 @@ def test_logistic_regression_matches_exact_optimum(spark):
     assert np.max(np.abs(p_spark - p_exact) / p_exact) < 1e-4
 
 
+def test_forests_share_rows_among_tasks_and_are_reproducible(spark, scratch):
+    train = _panel(spark)
+    fit = lambda rows: models.fit_model("random_forest", rows, ["a", "b"], ["region"], {"numTrees": 5, "maxDepth": 4}, partitions=6)
+    fm, again = fit(train), fit(train.repartition(5, "a"))
+    chances = [[r.probability for r in m.score(train).orderBy("municipality_id").collect()] for m in (fm, again)]
+    assert np.allclose(*chances, rtol=0, atol=1e-9)
+    models.save_model(fm, f"{scratch}/model")
+    assert spark.read.parquet(f"{scratch}/model/pipeline/fitted").first()["partitions"] == 6
+    assert models.load_model(spark, f"{scratch}/model").transform(train).count() == 200
+    folds_ = models.encode_folds(train.withColumn("fold", F.col("label")), ["a"], [], partitions=6)
+    assert all(f.fit_rows.rdd.getNumPartitions() == f.held_out.rdd.getNumPartitions() == 6 for f in folds_)
+
+
 def test_preprocessing_is_fitted_on_training_rows_only(spark):
     train = spark.createDataFrame([(1.0, "x"), (2.0, "y"), (3.0, None), (10.0, "x")], "v double, c string")
     prep = models.fit_prep(train, ["v"], ["c"])
