@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelforge.llm import benchmark, chat, jaccard, language, lines, mixing, neighbours, pii, secrets, sharding
+from panelforge.llm import benchmark, chat, infill, jaccard, language, lines, mixing, neighbours, pii, quality, secrets, sharding, trie
 from panelforge.llm.tables import table
 
 DOMAINS = ["good", "plain", "toxic"]
@@ -87,3 +87,28 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
     """Shard of each document among eight, and among nine."""
     return (sharding.assign_shards(table(spark, root, "documents"), 8)
             .select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard"))
+
+
+def text_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality of every document, learned from three quarters of the labels; 1 is predicted from a score of 0.7."""
+    docs = table(spark, root, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = quality.fit_quality(docs, table(spark, root, "labels").where(~held_out), at_cut=0.7)
+    return (docs.select("doc_id", held_out.alias("held_out"), model.score(F.col("text").cast("string")).alias("score"))
+            .withColumn("predicted", (F.col("score") >= 0.7).cast("int")))
+
+
+def conversation_trie(spark: SparkSession, root: str) -> DataFrame:
+    """Shared beginnings of all conversations, after each took over up to five opening turns of the first of its hundred."""
+    own = trie.turns(table(spark, root, "conversations"))
+    opening = F.crc32(F.col("conv_id").cast("string")) % 6
+    return trie.prefix_trie(trie.with_shared_openings(own, F.expr("conv_id - conv_id % 100"), opening, longest=5))
+
+
+def infilled_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document cut in three for filling in the middle, with digests of the result and of the text restored from it."""
+    cut = infill.fill_in_middle(table(spark, root, "documents"))
+    part = lambda chars: F.when(F.col("infill.form") != "plain", chars)
+    return cut.select("doc_id", F.col("infill.units").alias("n"), "infill.form", part(F.col("infill.first")).alias("prefix_chars"),
+                      part(F.expr("infill.second - infill.first")).alias("middle_chars"), F.sha2("infill.output", 256).alias("output_sha256"),
+                      F.sha2(infill.restored(), 256).alias("restored_sha256"))
