@@ -31,6 +31,7 @@ from panelforge.llm.words import WordHasher, mix, run_hashes
 GRAMS_PER_BLOCK = 1 << 21
 # A set that is spread over more parts names itself more often, so parts are as large as a task can hold.
 GRAMS_PER_PART = 3 << 20
+SLICES = 8
 FREQUENT_SHARE = 16  # an n-gram with over 2**-16 of all occurrences is frequent: at most 65,536 are
 SIGNATURE_BITS = 512
 _GRAM_BITS = np.uint64((1 << 48) - 1)
@@ -76,9 +77,13 @@ def _pack(grams: np.ndarray) -> bytes:
     return np.ascontiguousarray(grams.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6]).tobytes()
 
 
-def _unpack(data: bytes) -> np.ndarray:
-    out = np.zeros((len(data) // 6, 8), dtype=np.uint8)
-    out[:, :6] = np.frombuffer(data, dtype=np.uint8).reshape(-1, 6)
+def _unpack(pieces: pa.ChunkedArray) -> np.ndarray:
+    """The n-grams of all pieces, one after the other."""
+    buffers = [np.frombuffer(piece.as_buffer(), dtype=np.uint8).reshape(-1, 6) for piece in pieces]
+    out, done = np.zeros((sum(map(len, buffers)), 8), dtype=np.uint8), 0
+    for piece in buffers:
+        out[done:done + len(piece), :6] = piece
+        done += len(piece)
     return out.reshape(-1).view("<u8")
 
 
@@ -91,19 +96,23 @@ def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 PIECE = "keys array<bigint>, sizes array<int>, counts array<int>, grams binary, seen array<int>"
 
 
-def _pieces(part: np.ndarray, keys: np.ndarray, sizes: np.ndarray, grams: np.ndarray,
-            seen: np.ndarray | None = None) -> pa.RecordBatch | None:
-    """One row per part, holding n-grams grouped by set. All arrays have an entry per n-gram."""
-    order = np.lexsort((keys, part))
-    part, keys, sizes, grams = part[order], keys[order], sizes[order], grams[order]
+def _pieces(part: np.ndarray, number: np.ndarray, grams: np.ndarray, keys: np.ndarray, sizes: np.ndarray,
+            seen: np.ndarray | None = None) -> pa.RecordBatch:
+    """One row per part, holding n-grams grouped by set.
+
+    ``part``, ``grams`` and ``seen`` have an entry per n-gram, and so has ``number``, the place of its set in ``keys`` and ``sizes``.
+    """
+    order = np.lexsort((number, part))
+    part, number, grams = part[order], number[order], grams[order]
     seen = seen[order] if seen is not None else None
     rows: dict[str, list] = {"part": [], "keys": [], "sizes": [], "counts": [], "grams": [], "seen": []}
     for start, length in zip(*_runs(part)):
         own = slice(start, start + length)
-        firsts, counts = _runs(keys[own])
+        firsts, counts = _runs(number[own])
+        sets = number[own][firsts]
         rows["part"].append(part[start])
-        rows["keys"].append(keys[own][firsts])
-        rows["sizes"].append(sizes[own][firsts].astype(np.int32))
+        rows["keys"].append(keys[sets])
+        rows["sizes"].append(sizes[sets].astype(np.int32))
         rows["counts"].append(counts.astype(np.int32))
         rows["grams"].append(_pack(grams[own]))
         rows["seen"].append(seen[own].astype(np.int32) if seen is not None else np.empty(0, dtype=np.int32))
@@ -113,16 +122,27 @@ def _pieces(part: np.ndarray, keys: np.ndarray, sizes: np.ndarray, grams: np.nda
         "grams": pa.array(rows["grams"], pa.binary()), "seen": pa.array(rows["seen"], pa.list_(pa.int32()))})
 
 
-def _gathered(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The entries of all pieces, each n-gram of a set once: keys, sizes, n-grams, frequencies."""
+def _gathered(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray | None]:
+    """All pieces together: set keys and sizes; per n-gram the number of its set, itself and, if known, its frequency."""
     flat = {c: table.column(c).combine_chunks().flatten().to_numpy(zero_copy_only=False) for c in ("keys", "sizes", "counts", "seen")}
-    grams = _unpack(b"".join(table.column("grams").to_pylist()))
-    keys, sizes = (np.repeat(flat[c], flat["counts"]) for c in ("keys", "sizes"))
-    seen = flat["seen"] if len(flat["seen"]) else np.zeros(len(grams), dtype=np.int32)
-    order = np.lexsort((keys, grams))
-    keys, sizes, grams, seen = keys[order], sizes[order], grams[order], seen[order]
-    once = np.r_[True, (grams[1:] != grams[:-1]) | (keys[1:] != keys[:-1])] if len(grams) else np.empty(0, dtype=bool)
-    return keys[once], sizes[once], grams[once], seen[once]
+    keys, first, place = np.unique(flat["keys"], return_index=True, return_inverse=True)
+    number = np.repeat(place.astype(np.int32), flat["counts"])
+    return keys, flat["sizes"][first], number, _unpack(table.column("grams")), flat["seen"] if len(flat["seen"]) else None
+
+
+def _shared(number: np.ndarray, grams: np.ndarray, seen: np.ndarray | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The n-grams that more than one set has, each n-gram of a set once: set numbers, n-grams, frequencies."""
+    order = np.lexsort((number, grams))
+    number, grams = number[order], grams[order]
+    once = np.r_[True, (grams[1:] != grams[:-1]) | (number[1:] != number[:-1])] if len(grams) else np.empty(0, dtype=bool)
+    number, grams = number[once], grams[once]
+    if seen is None:
+        _, counts = _runs(grams)
+        seen = np.repeat(counts, counts).astype(np.int32)
+    else:
+        seen = seen[order][once]
+    kept = seen > 1
+    return number[kept], grams[kept], seen[kept]
 
 
 def gram_sets(docs: DataFrame, width: int) -> DataFrame:
@@ -173,41 +193,45 @@ def shared_grams(docs: DataFrame, read: DataFrame, width: int, percent: int) ->
 
     def deal(batches):
         for keys, sizes, grams in _blocks(batches, width):
-            keys, sizes = np.repeat(keys, sizes), np.repeat(sizes, sizes)
-            part = (grams % np.uint64(parts)).astype(np.int64)
-            seen = np.zeros(len(grams), dtype=np.int64)
+            number = np.repeat(np.arange(len(keys), dtype=np.int32), sizes)
+            part = (grams % np.uint64(parts)).astype(np.int32)
+            seen = np.zeros(len(grams), dtype=np.int32)
             if len(frequent):
                 at = np.searchsorted(frequent, grams).clip(max=len(frequent) - 1)
                 known = frequent[at] == grams
                 seen[known] = frequency[at[known]]
                 # Counted already: these need not meet, so they are spread by set, below zero.
-                part[known] = -1 - keys[known] % parts
-            for some in (seen == 0, seen > 0):
+                part[known] = -1 - keys[number[known]] % parts
+            for some, often in ((seen == 0, False), (seen > 0, True)):
                 if some.any():
-                    yield _pieces(part[some], keys[some], sizes[some], grams[some], None if seen[some][0] == 0 else seen[some])
+                    yield _pieces(part[some], number[some], grams[some], keys, sizes, seen[some] if often else None)
 
     def count(key, table):
-        keys, sizes, grams, seen = _gathered(table)
-        if key[0].as_py() >= 0:
-            _, counts = _runs(grams)
-            seen = np.repeat(counts, counts)
-        kept = seen > 1
-        if not kept.any():
-            return pa.Table.from_batches([], schema=_pieces(*[np.zeros(0, dtype=np.int64)] * 4).schema)
-        return pa.Table.from_batches([_pieces(keys[kept] % parts, keys[kept], sizes[kept], grams[kept], seen[kept])])
+        keys, sizes, number, grams, seen = _gathered(table)
+        # Sorted slice by slice, so that the part itself is what takes most memory.
+        slice_of = (grams >> np.uint64(40)).astype(np.uint8) % SLICES
+        kept = []
+        for i in range(SLICES):
+            at = np.flatnonzero(slice_of == i)
+            kept.append(_shared(number[at], grams[at], None if seen is None else seen[at]))
+        number, grams, seen = map(np.concatenate, zip(*kept))
+        return pa.Table.from_batches([_pieces(keys[number] % parts, number, grams, keys, sizes, seen)])
 
     def order(table):
-        keys, sizes, grams, seen = _gathered(table)
-        at = np.lexsort((grams, seen, keys))
-        keys, sizes, grams = keys[at], sizes[at], grams[at].astype(np.int64)
+        keys, sizes, number, grams, seen = _gathered(table)
+        if seen is None:
+            seen = np.empty(0, dtype=np.int32)
+        at = np.lexsort((grams, seen, number))
+        number, grams = number[at], grams[at].astype(np.int64)
         rows = []
-        for start, length in zip(*_runs(keys)):
-            n, own = int(sizes[start]), int(sizes[start] - length)
+        for start, length in zip(*_runs(number)):
+            own_set = number[start]
+            n, own = int(sizes[own_set]), int(sizes[own_set] - length)
             prefix = n - -(-percent * n // 100) + 1 - own
             if prefix > 0:
                 shared = grams[start:start + length]
                 odd = np.bincount(shared % SIGNATURE_BITS, minlength=SIGNATURE_BITS) & 1
-                rows.append((keys[start], n, own, shared, min(prefix, int(length)), np.packbits(odd.astype(bool)).view(np.int64)))
+                rows.append((keys[own_set], n, own, shared, min(prefix, int(length)), np.packbits(odd.astype(bool)).view(np.int64)))
         columns = list(zip(*rows)) or [[]] * 6
         types = [pa.int64(), pa.int32(), pa.int32(), pa.list_(pa.int64()), pa.int32(), pa.list_(pa.int64())]
         return pa.Table.from_arrays([pa.array(list(c), t) for c, t in zip(columns, types)],

@@ -35,7 +35,7 @@ def word_features(word: str) -> list[int]:
     """Hashed features: the word, its first and last one to three letters, and its letter trigrams."""
     marked = f"^{word}$"
     parts = [f"={word}", *(f"<{word[:i]}" for i in (1, 2, 3)), *(f">{word[-i:]}" for i in (1, 2, 3))]
-    parts += [marked[i:i + 3] for i in range(min(len(marked) - 2, 24))]
+    parts += [marked[i:i + 3] for i in range(len(marked) - 2)]
     return [crc32(p.encode("utf-8", "replace")) % FEATURES for p in parts]
 
 
