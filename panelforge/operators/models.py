@@ -10,22 +10,19 @@ MLlib; only coefficients, fitted scalars and metric rows reach the driver.
 from __future__ import annotations
 
 import json
-import time
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier, LogisticRegression,
-                                       RandomForestClassifier)
+from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, RandomForestClassifier
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelforge.operators.evaluate import metrics_from_counts
 from panelforge.operators.folds import with_class_weights
+from panelforge.operators.logistic import as_model, fit_logistic
+from panelforge.operators.search import MISSING, SCORES, EncodedFolds, candidate_scores, encode_folds
 
-MISSING = "missing"
 # Tasks that share the training rows of a fit, unless told otherwise.
 FIT_PARTITIONS = 32
 UNLIMITED_DEPTH = 30  # MLlib's largest tree depth
@@ -132,14 +129,7 @@ DEFAULTS = {
 }
 
 
-def _estimator(name: str, params: dict, total_weight: float):
-    if name == "logistic_regression":
-        c = params.get("C", 0.1)
-        # MLlib minimises the weighted mean loss plus regParam/2 |b|^2, so
-        # |b|^2 / (2C) on the weighted sum needs regParam = 1 / (C * sum w).
-        return LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight",
-                                  regParam=1.0 / (c * total_weight), elasticNetParam=0.0, standardization=False,
-                                  maxIter=1000, tol=1e-10, family="binomial")
+def _estimator(name: str, params: dict):
     if name == "decision_tree":
         return DecisionTreeClassifier(featuresCol="features", labelCol="label", weightCol="weight", impurity="gini",
                                       maxDepth=params["maxDepth"], minInstancesPerNode=params["minInstancesPerNode"],
@@ -200,10 +190,13 @@ def fit_model(name: str, train: DataFrame, numeric: list[str], categorical: list
     if name == "majority":
         return FittedModel(name, params, prep, None, train, partitions)
     weighted = with_class_weights(train)
-    total_w = float(weighted.agg(F.sum("weight")).first()[0] or 1.0)
-    est = _estimator(name, params, total_w)
     prepared = _dealt(prep.pipeline().transform(weighted), train.columns, ["features", "label", "weight"], partitions)
-    clf = est.fit(prepared)
+    if name == "logistic_regression":
+        rows = prepared.select(F.lit(0).alias("run"), vector_to_array("features").alias("x"), "label", "weight").persist()
+        clf = as_model(train.sparkSession, fit_logistic(rows, [(0, params["C"])])[0])
+        rows.unpersist()
+    else:
+        clf = _estimator(name, params).fit(prepared)
     model = PipelineModel(stages=list(prep.pipeline().stages) + [clf])
     return FittedModel(name, params, prep, model, train, partitions)
 
@@ -230,100 +223,18 @@ def intercept(fm: FittedModel) -> float:
 
 # --- cross-validation ---------------------------------------------------------------
 
-def fold_metrics(scored: DataFrame, keys: list[str]) -> DataFrame:
-    """F1, balanced accuracy, precision and recall of class 1 per group of ``keys``."""
-    counts = scored.groupBy(*keys).agg(
-        F.count_if((F.col("label") == 0) & (F.col("prediction") == 0)).alias("tn"),
-        F.count_if((F.col("label") == 0) & (F.col("prediction") == 1)).alias("fp"),
-        F.count_if((F.col("label") == 1) & (F.col("prediction") == 0)).alias("fn"),
-        F.count_if((F.col("label") == 1) & (F.col("prediction") == 1)).alias("tp"))
-    return metrics_from_counts(counts)
-
-
-@dataclass
-class EncodedFold:
-    """One fold with its preprocessing fitted and applied; every model of a search reads the same rows."""
-
-    number: int
-    fit_rows: DataFrame
-    held_out: DataFrame
-    total_weight: float
-
-
-def encode_folds(train_folds: DataFrame, numeric: list[str], categorical: list[str], partitions: int = FIT_PARTITIONS) -> list[EncodedFold]:
-    """Refit preprocessing on the other folds of each ``fold`` and keep the encoded rows, in ``partitions`` parts."""
-    source = [c for c in train_folds.columns if c != "fold"]
-
-    def encode(k: int) -> EncodedFold:
-        fit_rows = with_class_weights(train_folds.where(F.col("fold") != k).drop("fold"))
-        encoder = fit_prep(fit_rows, numeric, categorical).pipeline()
-        fitted = _dealt(encoder.transform(fit_rows), source, ["features", "label", "weight"], partitions).persist()
-        held = _dealt(encoder.transform(train_folds.where(F.col("fold") == k)), source, ["features", "label"], partitions).persist()
-        return EncodedFold(k, fitted, held, float(fitted.agg(F.sum("weight")).first()[0] or 1.0))
-
-    numbers = sorted(r["fold"] for r in train_folds.select("fold").distinct().collect())
-    with ThreadPoolExecutor(max_workers=max(1, len(numbers))) as pool:
-        return list(pool.map(encode, numbers))
-
-
-def _fold_scores(name: str, params: dict, fold: EncodedFold) -> tuple:
-    """The fold's four metrics of one model, and the seconds it took."""
-    start = time.time()
-    if name == "majority":
-        scored = majority_scores(fold.fit_rows, fold.held_out)
-    else:
-        model = _estimator(name, dict(DEFAULTS.get(name, {}), **params), fold.total_weight).fit(fold.fit_rows)
-        chance = vector_to_array("probability")[1]
-        scored = model.transform(fold.held_out).select("label", (chance >= 0.5).cast("int").alias("prediction"))
-    # Only one row of counts comes back.
-    return fold_metrics(scored.withColumn("fold", F.lit(fold.number)), ["fold"]).first(), time.time() - start
-
-
-def _evaluate(encoded: list[EncodedFold], candidates: list[tuple[str, dict]], parallelism: int | None) -> list[tuple]:
-    """Fold means per candidate: F1, its deviation, balanced accuracy, precision, recall, folds, seconds, error.
-
-    All fits of all candidates share one pool, so that short ones fill the gaps of long ones.
-    """
-    if parallelism is None:
-        parallelism = encoded[0].fit_rows.sparkSession.sparkContext.defaultParallelism if encoded else 1
-    rows = []
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        waiting = [[pool.submit(_fold_scores, name, params, fold) for fold in encoded] for name, params in candidates]
-        for futures in waiting:
-            try:
-                results = [f.result() for f in futures]
-            except Exception as exc:  # a failing candidate is reported, the others still run
-                rows.append((None, None, None, None, None, 0, None, f"{type(exc).__name__}: {exc}"[:500]))
-                continue
-            f1 = [r["f1"] for r, _ in results]
-            spread = (sum((x - _mean(f1)) ** 2 for x in f1) / len(f1)) ** 0.5
-            rows.append((_mean(f1), spread, *[_mean([r[c] for r, _ in results]) for c in ("balanced_accuracy", "precision", "recall")],
-                         len(f1), float(sum(s for _, s in results)), None))
-    return rows
-
-
-SCORES = ("cv_f1 double, cv_f1_std double, cv_balanced_accuracy double, cv_precision double, cv_recall double, "
-          "folds int, cv_time_sec double, error string")
-
-
-def cross_validate(train_folds: DataFrame, numeric: list[str], categorical: list[str],
-                   models: list[str] | None = None, params: dict[str, dict] | None = None,
-                   parallelism: int | None = None, encoded: list[EncodedFold] | None = None) -> DataFrame:
+def cross_validate(train_folds: DataFrame, numeric: list[str], categorical: list[str], models: list[str] | None = None,
+                   params: dict[str, dict] | None = None, encoded: EncodedFolds | None = None, partitions: int = FIT_PARTITIONS) -> DataFrame:
     """Per model: fold means of F1, balanced accuracy, precision, recall; population std of F1; time of its fits.
 
     ``train_folds`` carries a ``fold`` column; preprocessing is refitted per
-    fold, or taken from ``encoded``. Fits are independent Spark jobs and run
-    ``parallelism`` at a time. A model that fails is reported with its error
+    fold, or taken from ``encoded``. A model that fails is reported with its error
     instead of stopping the run.
     """
     models, params = models or MODEL_NAMES, params or {}
-    encoded = encoded or encode_folds(train_folds, numeric, categorical)
-    scores = _evaluate(encoded, [(name, params.get(name) or {}) for name in models], parallelism)
-    return train_folds.sparkSession.createDataFrame([(n, *s) for n, s in zip(models, scores)], f"model string, {SCORES}")
-
-
-def _mean(xs: list[float]) -> float:
-    return sum(xs) / len(xs)
+    encoded = encoded or encode_folds(train_folds, numeric, categorical, partitions)
+    rows = [(name, *candidate_scores(encoded, name, [dict(DEFAULTS.get(name, {}), **params.get(name, {}))])[0]) for name in models]
+    return train_folds.sparkSession.createDataFrame(rows, f"model string, {SCORES}")
 
 
 def grid_points(name: str) -> list[dict]:
@@ -335,11 +246,11 @@ def grid_points(name: str) -> list[dict]:
 
 
 def grid_search(train_folds: DataFrame, numeric: list[str], categorical: list[str], name: str, metric: str = "cv_f1",
-                encoded: list[EncodedFold] | None = None) -> tuple[dict, DataFrame]:
+                encoded: EncodedFolds | None = None, partitions: int = FIT_PARTITIONS) -> tuple[dict, DataFrame]:
     """Best grid point by mean CV ``metric`` on the same folds (ties to grid order), and the scores of all points."""
     points = grid_points(name)
-    encoded = encoded or encode_folds(train_folds, numeric, categorical)
-    scores = _evaluate(encoded, [(name, p) for p in points], None)
+    encoded = encoded or encode_folds(train_folds, numeric, categorical, partitions)
+    scores = candidate_scores(encoded, name, points)
     table = train_folds.sparkSession.createDataFrame(
         [(i, str(sorted(p.items())), *s) for i, (p, s) in enumerate(zip(points, scores))], f"point int, params string, {SCORES}")
     table = table.withColumn("score", F.col(metric))

@@ -432,12 +432,20 @@ def class_weights(spark: SparkSession, root: str) -> DataFrame:
     return folds.class_weights(prepared.where(F.col("split") == "train"))
 
 
+ROWS_PER_FIT_TASK = 50_000
+
+
+def _fit_tasks(train: DataFrame) -> int:
+    """Tasks that share the training rows of a fit: one per ``ROWS_PER_FIT_TASK`` rows."""
+    return 1 + train.count() // ROWS_PER_FIT_TASK
+
+
 def _fit_and_score(spark: SparkSession, root: str, name: str) -> tuple[models.FittedModel, DataFrame]:
     prepared, chosen = _train_rows(spark, root)
     numeric, categorical = _feature_sets(chosen)
     train = prepared.where(F.col("split") == "train")
     test = prepared.where(F.col("split") == "test")
-    fm = models.fit_model(name, train, numeric, categorical)
+    fm = models.fit_model(name, train, numeric, categorical, partitions=_fit_tasks(train))
     return fm, fm.score(test)
 
 
@@ -515,9 +523,8 @@ def linear_attributions(spark: SparkSession, root: str) -> DataFrame:
 def cross_validate(spark: SparkSession, root: str) -> DataFrame:
     """Five classifiers, five group folds, preprocessing refitted per fold."""
     prepared, chosen = _train_rows(spark, root)
-    numeric, categorical = _feature_sets(chosen)
     train = folds.group_folds(prepared.where(F.col("split") == "train")).persist()
-    return models.cross_validate(train, numeric, categorical)
+    return models.cross_validate(train, *_feature_sets(chosen), partitions=_fit_tasks(train))
 
 
 def grid_search(spark: SparkSession, root: str) -> DataFrame:
@@ -525,7 +532,7 @@ def grid_search(spark: SparkSession, root: str) -> DataFrame:
     prepared, chosen = _train_rows(spark, root)
     numeric, categorical = _feature_sets(chosen)
     train = folds.group_folds(prepared.where(F.col("split") == "train")).persist()
-    encoded = models.encode_folds(train, numeric, categorical)
+    encoded = models.encode_folds(train, numeric, categorical, _fit_tasks(train))
     board = models.cross_validate(train, numeric, categorical, encoded=encoded).persist()
     leader = models.select_model(board.where(F.col("model") != "majority"))
     _, table = models.grid_search(train, numeric, categorical, leader, encoded=encoded)
@@ -548,7 +555,8 @@ def batch_score(spark: SparkSession, root: str) -> DataFrame:
 
 
 def classifier_backtest(spark: SparkSession, root: str) -> DataFrame:
-    return backtest.classifier_backtest(spark, prepared_split=_train_rows(spark, root), out_dir=run_dir(spark, "backtest"))
+    prepared, chosen = _train_rows(spark, root)
+    return backtest.classifier_backtest(spark, (prepared, chosen), run_dir(spark, "backtest"), partitions=_fit_tasks(prepared))
 
 
 # --- lag forecasting ----------------------------------------------------------------

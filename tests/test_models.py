@@ -61,7 +61,7 @@ def test_forests_share_rows_among_tasks_and_are_reproducible(spark, scratch):
     assert spark.read.parquet(f"{scratch}/model/pipeline/fitted").first()["partitions"] == 6
     assert models.load_model(spark, f"{scratch}/model").transform(train).count() == 200
     folds_ = models.encode_folds(train.withColumn("fold", F.col("label")), ["a"], [], partitions=6)
-    assert all(f.fit_rows.rdd.getNumPartitions() == f.held_out.rdd.getNumPartitions() == 6 for f in folds_)
+    assert folds_.rows.rdd.getNumPartitions() == 6 and folds_.rows.count() == 2 * 200
 
 
 def test_preprocessing_is_fitted_on_training_rows_only(spark):
