@@ -17,7 +17,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Window
 
 from panelforge.functions import to_timestamp_iso
-from panelforge.operators import clean, evaluate, features, folds, forecast, marts, models, profile, quality
+from panelforge.operators import audit, clean, clusters, evaluate, features, folds, forecast, marts, models, outlook, profile, quality
 from panelforge.plans import backtest
 from panelforge.plans import gold as G
 from panelforge.plans import silver as S
@@ -145,9 +145,11 @@ def check_samples(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
-    """The five checks over the filtered panel, against the directory ids."""
+    """The five checks over the filtered panel, against the directory ids; the report is saved as JSON too."""
     c = conformed(spark, root)
-    return quality.quality_report(S.silver_panel(c).persist(StorageLevel.MEMORY_AND_DISK), S.parent_ids(c))
+    report = quality.quality_report(S.silver_panel(c).persist(StorageLevel.MEMORY_AND_DISK), S.parent_ids(c)).persist()
+    S.save_report(report, f"{run_dir(spark, 'quality')}/reports", "silver")
+    return report
 
 
 # --- Silver build ---------------------------------------------------------------
@@ -502,7 +504,9 @@ def baseline_comparison(spark: SparkSession, root: str) -> DataFrame:
 
 
 def errors_by_segment(spark: SparkSession, root: str) -> DataFrame:
-    return evaluate.errors_by_segment(_scored_test(spark, root))
+    """Errors per region of the panel, whether or not the model uses the region."""
+    region = panel(spark, root).select("municipality_id", "year", "region")
+    return evaluate.errors_by_segment(_scored_test(spark, root).drop("region").join(region, ["municipality_id", "year"]))
 
 
 def error_score_histogram(spark: SparkSession, root: str) -> DataFrame:
@@ -588,6 +592,43 @@ def lag_forecast(spark: SparkSession, root: str) -> DataFrame:
     return backtest.lag_forecast(panel(spark, root), run_dir(spark, "lag_forecast"))
 
 
+def next_year_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Each municipality's next rate, forecast from its own, its state's and its region's latest results."""
+    return outlook.next_year_forecast(panel(spark, root), conformed(spark, root).states, f"{run_dir(spark, 'next_year_forecast')}/report")
+
+
+def target_projection(spark: SparkSession, root: str) -> DataFrame:
+    """When states and country reach their 2030 target at the current growth."""
+    c = conformed(spark, root)
+    return outlook.target_projection(panel(spark, root), c.state_targets, c.national_targets)
+
+
+def support_queue(spark: SparkSession, root: str) -> DataFrame:
+    """All municipalities by how far last year's rate lies below this year's target."""
+    return outlook.support_queue(panel(spark, root))
+
+
+def municipality_clusters(spark: SparkSession, root: str, year: int = 2024, k: int = 5) -> DataFrame:
+    """Groups of municipalities with similar result, distance from target and yearly change, the weakest first."""
+    rows = clusters.with_evolution(marts.target_vs_result(panel(spark, root)), year).persist()
+    return clusters.similar_groups(rows, ["literacy_rate", "gap_municipality", "evolution"], k)
+
+
+# --- trust in the sources --------------------------------------------------------------
+
+def coercion_losses(spark: SparkSession, root: str) -> DataFrame:
+    """Raw measurements that are lost when text becomes numbers, per extract and column."""
+    raw = load_raw(spark, root)
+    return audit.coercion_losses({"national_targets": raw.national_targets, "state_targets": raw.state_targets, "municipality_targets": raw.municipality_targets,
+                                  "literacy_indicator": raw.indicator, "state_literacy_indicator": raw.state_indicator})
+
+
+def source_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Streamed against official measurements of the same municipality and year."""
+    c = conformed(spark, root)
+    return audit.source_reconciliation(c.indicator, c.events)
+
+
 # --- stream ------------------------------------------------------------------------
 
 def _records_path(root: str) -> str:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from panelforge.functions.parse import NUMBER_PATTERN
 from panelforge.schema import LEVEL_COLS, SILVER_COLS, TARGET_YEARS, VALID_STATES
+from panelforge.sources.bronze import NA_TOKENS
 
 
 def _trim(x: str) -> str:
@@ -293,3 +294,52 @@ ATTAINMENT_BY_REGION = (
     "count(*) FILTER (WHERE reached_target_municipality) / count(*) AS reached_share, "
     "avg(gap_municipality) AS mean_gap FROM tvr WHERE target_municipality IS NOT NULL AND region IS NOT NULL "
     "GROUP BY year, region")
+
+SUPPORT_QUEUE = WITH_SILVER + (
+    "SELECT row_number() OVER (ORDER BY gap, municipality_id) AS position, "
+    "row_number() OVER (PARTITION BY state_code ORDER BY gap, municipality_id) AS state_position, * FROM ("
+    "SELECT municipality_id, municipality_name, state_code, region, literacy_rate, municipality_target_literacy_2024 AS target, "
+    "round(literacy_rate - municipality_target_literacy_2024, 6) AS gap FROM silver "
+    "WHERE year = 2023 AND municipality_target_literacy_2024 IS NOT NULL)")
+
+TARGET_PROJECTION = WITH_SILVER + (
+    ", yearly AS (SELECT 'state' AS level, state_code, year, avg(literacy_rate) AS rate FROM silver GROUP BY ALL "
+    "UNION ALL SELECT 'national', NULL, year, avg(literacy_rate) FROM silver GROUP BY year), "
+    "grown AS (SELECT *, (rate - lag(rate) OVER w) / (year - lag(year) OVER w) AS growth, row_number() OVER (PARTITION BY level, state_code "
+    "ORDER BY year DESC) AS place FROM yearly WINDOW w AS (PARTITION BY level, state_code ORDER BY year)), "
+    f"aims AS (SELECT 'state' AS level, state_code, arg_max(state_target_literacy_2030, year) AS aim FROM ({STATE_TARGETS_CTE}) "
+    "WHERE state_target_literacy_2030 IS NOT NULL GROUP BY state_code UNION ALL "
+    f"SELECT 'national', NULL, arg_max(national_target_literacy_2030, year) FROM ({NATIONAL_TARGETS_CTE}) WHERE national_target_literacy_2030 IS NOT NULL), "
+    "lines AS (SELECT g.*, aim FROM grown g LEFT JOIN aims a ON g.level = a.level AND g.state_code IS NOT DISTINCT FROM a.state_code WHERE place = 1) "
+    "SELECT level, state_code, year AS latest_year, rate AS latest_rate, growth AS yearly_growth, aim AS target_2030, "
+    "rate + growth * (2030 - year) AS projected_2030, rate + growth * (2030 - year) >= aim AS on_track, "
+    "(SELECT min(y) FROM range(l.year, l.year + 100000) r(y) WHERE l.rate + l.growth * (y - l.year) >= l.aim) AS reach_year FROM lines l")
+
+_MEASURE_COLUMNS = {
+    "national_targets": ["ano", "taxa_alfabetizacao", "percentual_participacao", *[f"meta_alfabetizacao_{y}" for y in TARGET_YEARS]],
+    "state_literacy_indicator": ["ano", "taxa_alfabetizacao", "media_portugues"],
+    "literacy_indicator": ["ano", "taxa_alfabetizacao", "media_portugues", *[f"proporcao_aluno_nivel_{i}" for i in range(9)]],
+}
+_MEASURE_COLUMNS |= dict.fromkeys(["state_targets", "municipality_targets"], _MEASURE_COLUMNS["national_targets"])
+_MISSING = ", ".join(f"'{t}'" for t in NA_TOKENS)
+COERCION_LOSSES = (
+    "WITH cells AS (" + " UNION ALL ".join(f"SELECT '{t}' AS table_name, '{c}' AS column_name, {c} AS cell FROM {t}" for t, columns in _MEASURE_COLUMNS.items() for c in columns)
+    + f"), kinds AS (SELECT *, CASE WHEN cell IS NULL OR cell IN ({_MISSING}) THEN 'missing' WHEN {_num('cell')} IS NOT NULL AND "
+    f"(column_name <> 'ano' OR {_num('cell')} = floor({_num('cell')})) THEN 'converted' ELSE 'lost' END AS kind FROM cells), "
+    "texts AS (SELECT table_name, column_name, cell, row_number() OVER (PARTITION BY table_name, column_name ORDER BY count(*) DESC, cell) AS place "
+    "FROM kinds WHERE kind = 'lost' GROUP BY table_name, column_name, cell) "
+    "SELECT k.table_name, k.column_name, count(*) FILTER (WHERE kind = 'missing') AS missing, count(*) FILTER (WHERE kind = 'converted') AS converted, "
+    "count(*) FILTER (WHERE kind = 'lost') AS lost, any_value(t.cell) AS commonest_lost FROM kinds k LEFT JOIN texts t "
+    "ON t.table_name = k.table_name AND t.column_name = k.column_name AND place = 1 GROUP BY 1, 2")
+
+SOURCE_RECONCILIATION = (
+    f"WITH b AS (SELECT municipality_id, year, arg_min(coalesce(literacy_rate, -1e9), line_no) AS rate FROM ({INDICATOR_CTE}) "
+    "WHERE municipality_id IS NOT NULL AND year IS NOT NULL GROUP BY 1, 2), "
+    "s AS (SELECT municipality_id, year, coalesce(literacy_rate, -1e9) AS rate FROM (SELECT *, row_number() OVER (PARTITION BY municipality_id, year "
+    f"ORDER BY event_ts DESC NULLS LAST, event_id NULLS LAST, literacy_rate NULLS LAST) AS place FROM ({EVENTS_CTE})) "
+    "WHERE place = 1 AND municipality_id IS NOT NULL AND year IS NOT NULL), "
+    "k AS (SELECT year, b.rate AS b, s.rate AS s, CASE WHEN b.rate BETWEEN 0 AND 100 AND s.rate BETWEEN 0 AND 100 THEN s.rate - b.rate END AS d "
+    "FROM b FULL JOIN s USING (municipality_id, year)) "
+    "SELECT year, count(*) FILTER (WHERE s IS NULL) AS batch_only, count(*) FILTER (WHERE b IS NULL) AS stream_only, "
+    "count(*) FILTER (WHERE b IS NOT NULL AND s IS NOT NULL) AS both, count(d) AS compared, avg(d) AS mean_difference, "
+    "avg(abs(d)) AS mean_abs_difference, max(abs(d)) AS max_abs_difference FROM k GROUP BY year")

@@ -91,27 +91,32 @@ def report_name(table: str, passed: bool, now: dt.datetime | None = None) -> str
     return f"{table}-{now.strftime('%Y%m%dT%H%M%SZ')}-{'passed' if passed else 'failed'}"
 
 
+def save_report(report: DataFrame, report_dir: str, table: str) -> str:
+    """Save a quality report as JSON, named by table, UTC time and status; returns its path."""
+    path = f"{report_dir.rstrip('/')}/{report_name(table, bool(report.select('overall_passed').first()[0]))}"
+    report.coalesce(1).write.mode("overwrite").json(path)
+    return path
+
+
 def silver_build(c: Conformed, silver_path: str, rejected_path: str, report_dir: str,
                  files_per_partition: int = 1) -> SilverResult:
     """Gate and publish the Silver panel.
 
-    An empty panel aborts with no report. Otherwise the report is always
-    saved (JSON, named by table, UTC time and status) and the quarantine
-    table of rejected rows is written next to Silver; Silver itself is
-    written, partitioned by year and state_code and replacing any previous
-    version, only when every check passes.
+    The quarantine table of rejected rows is written next to Silver on every
+    run. An empty panel then aborts with no report. Otherwise the report is
+    always saved; Silver itself is written, partitioned by year and state_code
+    and replacing any previous version, only when every check passes.
     """
     t = tagged(c).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        lake.write_partitioned(quality.rejected_rows(t), rejected_path, ["reason"], files_per_partition)
         panel = quality.kept_rows(t).select(*SILVER_COLS)
         if panel.isEmpty():
             raise EmptyPanelError("the Silver panel is empty; nothing was written")
         report = quality.quality_report(panel, parent_ids(c)).persist()
         passed = bool(report.select("overall_passed").first()[0])
-        report_path = f"{report_dir.rstrip('/')}/{report_name('silver', passed)}"
-        report.coalesce(1).write.mode("overwrite").json(report_path)
+        report_path = save_report(report, report_dir, "silver")
         report.unpersist()
-        lake.write_partitioned(quality.rejected_rows(t), rejected_path, ["reason"], files_per_partition)
         rows = 0
         if passed:
             rows = lake.write_partitioned(panel, silver_path, ["year", "state_code"], files_per_partition)
