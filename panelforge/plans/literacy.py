@@ -648,6 +648,13 @@ def stream_landing(spark: SparkSession, root: str) -> DataFrame:
     return landing.read_landed(spark, f"{out}/events")
 
 
+def stream_landing_files(spark: SparkSession, root: str) -> DataFrame:
+    """The files that landing leaves per arrival date, and how many of their lines an event scan finds."""
+    out = run_dir(spark, "landing")
+    landing.land_records(landing.read_record_stream(spark, _records_path(root)), f"{out}/events", f"{out}/checkpoint")
+    return landing.landed_files(spark, f"{out}/events")
+
+
 def stream_batch_counts(spark: SparkSession, root: str) -> DataFrame:
     """Records received, written and rejected per UTC arrival date, counted by a streaming job."""
     out = run_dir(spark, "batch_counts")

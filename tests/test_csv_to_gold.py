@@ -80,13 +80,13 @@ def test_times_are_utc_in_any_session_zone(spark):
 def test_a_copied_landing_folder_keeps_its_events(spark, scratch):
     folder = os.path.join(scratch, "landed", "dt=2024-03-01")
     os.makedirs(folder)
-    # A made-up event as the text sink leaves it.
-    with open(os.path.join(folder, "part-00000.txt"), "w", encoding="utf-8") as out:
+    # A made-up event as landing leaves it.
+    with open(os.path.join(folder, "part-00000.JSON"), "w", encoding="utf-8") as out:
         out.write('{"event_id":"e1","municipality_id":"2900108","year":2024,"literacy_percentage":50.5}\n')
     assert landing.scan_landed_events(spark, os.path.join(scratch, "landed")).count() == 1
-    shutil.copy(os.path.join(folder, "part-00000.txt"), os.path.join(scratch, "part-00000.dat"))
+    shutil.copy(os.path.join(folder, "part-00000.JSON"), os.path.join(scratch, "part-00000.txt"))
     other = os.path.join(scratch, "other", "dt=2024-03-01")
     os.makedirs(other)
-    shutil.copy(os.path.join(scratch, "part-00000.dat"), other)
+    shutil.copy(os.path.join(scratch, "part-00000.txt"), other)
     with pytest.raises(ValueError, match="no file ending"):
         landing.scan_landed_events(spark, os.path.join(scratch, "other"))

@@ -9,6 +9,7 @@ import base64
 import datetime as dt
 import json
 import os
+import shutil
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -65,6 +66,29 @@ def test_landing_restart_adds_nothing_and_keeps_content(spark, scratch):
     assert {r["year"] for r in scanned.collect()} == {2024}
 
 
+def test_landed_files_survive_copies_and_interrupted_renames(spark, scratch):
+    src = os.path.join(scratch, "records")
+    os.makedirs(src)
+    _write(spark, src, "part1", _records(100))
+    out, chk = os.path.join(scratch, "landed"), os.path.join(scratch, "chk")
+    landing.land_records(landing.read_record_stream(spark, src), out, chk)
+    day = os.path.join(out, "dt=2025-01-01")
+    names = sorted(f for f in os.listdir(day) if not f.startswith("."))
+    # As if the run had ended before this file was renamed and its batch committed.
+    os.makedirs(os.path.join(chk, "landing", "0", "dt=2025-01-01"), exist_ok=True)
+    os.rename(os.path.join(day, names[0]), os.path.join(chk, "landing", "0", "dt=2025-01-01", names[0].removeprefix("batch-000000-").replace(".json", ".txt")))
+    os.rename(os.path.join(chk, "commits"), os.path.join(scratch, "commits"))
+    _write(spark, src, "part2", _records(200))
+    landing.land_records(landing.read_record_stream(spark, src), out, chk)
+    copy = os.path.join(scratch, "copy")
+    shutil.copytree(out, copy, ignore=shutil.ignore_patterns("_*", ".*"))
+    for folder in (out, copy):
+        row = landing.landed_files(spark, folder).first()
+        assert (row.lines, row.scannable_lines, row.files) == (4, 4, len(row.file_names)) and set(names) <= set(row.file_names)
+        assert all(n.endswith(".json") for n in row.file_names)
+        assert sorted(r.event_id for r in landing.scan_landed_events(spark, folder).collect()) == ["e100", "e101", "e200", "e201"]
+
+
 def test_batch_counts_add_up_across_restarts(spark, scratch):
     src = os.path.join(scratch, "records")
     os.makedirs(src)
