@@ -12,7 +12,7 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass, field
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, RandomForestClassifier
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -111,6 +111,21 @@ def fit_prep(train: DataFrame, numeric: list[str], categorical: list[str]) -> Pr
     return Prep(numeric, categorical, medians, means, stds, categories)
 
 
+class Preprocessor(Estimator):
+    """Imputer, scaler and encoder that are still to be fitted, as the first stage of an MLlib ``Pipeline``.
+
+    ``chosen`` lists the features with their kind, ``numeric`` or ``categorical``. The fitted stage adds ``features``.
+    """
+
+    def __init__(self, chosen: list[tuple[str, str]]):
+        super().__init__()
+        self.chosen = chosen
+
+    def _fit(self, dataset: DataFrame) -> PipelineModel:
+        by_kind = {kind: [c for c, k in self.chosen if k == kind] for kind in ("numeric", "categorical")}
+        return fit_prep(dataset, by_kind["numeric"], by_kind["categorical"]).pipeline()
+
+
 # --- classifiers ------------------------------------------------------------------
 
 MODEL_NAMES = ["majority", "logistic_regression", "decision_tree", "random_forest", "gradient_boosting"]

@@ -56,7 +56,8 @@ class RawTables:
     stream_records: DataFrame
 
 
-def load_raw(spark: SparkSession, root: str) -> RawTables:
+def load_raw(spark: SparkSession, root: str, stream_records: DataFrame | None = None) -> RawTables:
+    """All tables in ``root``; ``stream_records`` take the place of those stored there."""
     return RawTables(
         states=read_bronze(spark, root, "state_codes"),
         municipalities=read_bronze(spark, root, "municipality_directory"),
@@ -65,5 +66,5 @@ def load_raw(spark: SparkSession, root: str) -> RawTables:
         municipality_targets=read_bronze(spark, root, "municipality_targets"),
         indicator=read_bronze(spark, root, "literacy_indicator"),
         state_indicator=read_bronze(spark, root, "state_literacy_indicator"),
-        stream_records=read_stream_records(spark, root),
+        stream_records=read_stream_records(spark, root) if stream_records is None else stream_records,
     )

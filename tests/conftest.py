@@ -16,10 +16,6 @@ def spark():
 
     s = build_session("panelforge-tests", master="local[4]", shuffle_partitions=4, driver_memory="6g")
     s.sparkContext.setLogLevel("ERROR")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        d = tempfile.mkdtemp(prefix="panelforge-tests-")
-        s.conf.set("spark.checkpoint.dir", d)
-        s.sparkContext.setCheckpointDir(d)
     yield s
     s.stop()
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelforge.functions import to_timestamp_iso
-from panelforge.plans import gold, silver
+from panelforge.plans import batch, gold, silver
 from panelforge.schema import BRONZE_COLUMNS, STREAM_SCHEMA, TARGET_YEARS
 from panelforge.sources import bronze
 from panelforge.sources.tables import load_raw
@@ -49,6 +49,31 @@ def test_clean_extracts_become_gold_and_a_second_run_changes_nothing(spark, scra
     assert counts[0] == counts[1] and counts[0][0] == 2
 
 
+def test_the_whole_batch_run_takes_in_events_and_repeats_without_growth(spark, scratch):
+    source, events, out = (os.path.join(scratch, d) for d in ("csv", "events", "out"))
+    _write_extracts(source)
+    run = lambda: sorted(map(tuple, batch.csv_to_gold(spark, bronze.csv_sources(source), events, out).collect()))
+    first = run()
+    assert len(first) == 2 and run() == first
+    os.makedirs(os.path.join(events, "dt=2025-03-01"))
+    # Made-up events: one for a year without a batch result, one that a batch result beats.
+    with open(os.path.join(events, "dt=2025-03-01", "a.json"), "w", encoding="utf-8") as lines:
+        for year in (2025, 2024):
+            lines.write(f'{{"event_id":"e{year}","municipality_id":"2900108","year":{year},"literacy_percentage":70.5,"event_timestamp":"2025-03-01T00:00:00Z"}}\n')
+    rows = batch.csv_to_gold(spark, bronze.csv_sources(source), events, out).select("municipality_id", "year", "literacy_rate").collect()
+    assert sorted(map(tuple, rows)) == [("2900108", 2024, 61.5), ("2900108", 2025, 70.5), ("2900207", 2024, 48.0)]
+
+
+def test_the_batch_run_stops_where_an_extract_is_missing(spark, scratch):
+    source, out = os.path.join(scratch, "csv"), os.path.join(scratch, "out")
+    _write_extracts(source)
+    sources = bronze.csv_sources(source)
+    del sources["municipality_directory"]
+    with pytest.raises(bronze.MissingSourceError):
+        batch.csv_to_gold(spark, sources, f"{scratch}/events", out)
+    assert not os.path.exists(f"{out}/silver")
+
+
 def test_colliding_headers_fail_after_the_other_tables_have_loaded(spark, scratch):
     source, out = os.path.join(scratch, "csv"), os.path.join(scratch, "bronze")
     _write_extracts(source)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import numpy as np
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.sql import functions as F
 
 from panelforge.operators import evaluate, folds, forecast, models
@@ -74,6 +76,15 @@ def test_preprocessing_is_fitted_on_training_rows_only(spark):
     assert list(row["features"].toArray()[1:]) == [0.0, 0.0, 0.0]
 
 
+def test_unfitted_preprocessing_works_in_a_pipeline(spark):
+    train = _panel(spark)
+    stages = [models.Preprocessor([("a", "numeric"), ("b", "numeric"), ("region", "categorical")]), DecisionTreeClassifier(maxDepth=2)]
+    fitted = Pipeline(stages=stages).fit(train.where("a < 55"))
+    rows = fitted.transform(train.where("a >= 55")).select("features", "prediction").collect()
+    assert rows and all(len(r.features) == 5 for r in rows)
+    assert fitted.stages[0].transform(train.where("a < 55")).agg(F.abs(F.avg("_f0"))).first()[0] < 1e-9
+
+
 def test_published_confusion_counts_give_published_scores(spark):
     counts = spark.createDataFrame([(1591, 853, 1744, 1044)], "tn long, fp long, fn long, tp long")
     m = evaluate.metrics_from_counts(counts).first()
