@@ -138,13 +138,13 @@ def clean_indicator(indicator: DataFrame, network: str = "3") -> DataFrame:
     )
 
 
-def clean_events(events: DataFrame) -> DataFrame:
+def clean_events(events: DataFrame, *more: str) -> DataFrame:
     """Decoded stream events conformed to the batch indicator schema.
 
     The rate is the event's ``literacy_percentage``; the score and level
     ratios do not exist for events and are null. The payload's state code
     is discarded (the directory is authoritative); ``event_id`` is kept
-    for tie-breaks.
+    for tie-breaks. ``more`` names further columns to keep.
     """
     levels = [F.lit(None).cast("double").alias(c) for c in LEVEL_COLS]
     return events.select(
@@ -156,6 +156,7 @@ def clean_events(events: DataFrame) -> DataFrame:
         "source",
         to_timestamp_iso("event_timestamp").alias("event_ts"),
         *levels,
+        *more,
     )
 
 

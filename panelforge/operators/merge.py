@@ -22,21 +22,27 @@ PAYLOAD_COLS = ["literacy_rate", "avg_portuguese_score", "source"] + LEVEL_COLS
 
 def union_sources(batch: DataFrame, events: DataFrame) -> DataFrame:
     """Batch and event rows in one frame with ``priority`` 0 / 1."""
-    b = batch.select(
+    return _batch_candidates(batch).unionByName(_event_candidates(events))
+
+
+def _batch_candidates(batch: DataFrame) -> DataFrame:
+    return batch.select(
         *MERGE_KEY, *PAYLOAD_COLS,
         F.lit(0).alias("priority"),
         F.col("line_no").cast("bigint").alias("line_no"),
         F.lit(None).cast("timestamp").alias("event_ts"),
         F.lit(None).cast("string").alias("event_id"),
     )
-    e = events.select(
+
+
+def _event_candidates(events: DataFrame) -> DataFrame:
+    return events.select(
         *MERGE_KEY, *PAYLOAD_COLS,
         F.lit(1).alias("priority"),
         F.lit(None).cast("bigint").alias("line_no"),
         F.col("event_ts"),
         F.col("event_id"),
     )
-    return b.unionByName(e)
 
 
 def priority_merge(batch: DataFrame, events: DataFrame) -> DataFrame:
@@ -45,7 +51,18 @@ def priority_merge(batch: DataFrame, events: DataFrame) -> DataFrame:
     Returns the key, the payload columns, ``winner_priority`` (0 batch, 1
     event), ``line_no`` (batch) and ``event_id``/``event_ts`` (event).
     """
-    rows = union_sources(batch, events)
+    return _winners(union_sources(batch, events))
+
+
+def winning_events(events: DataFrame) -> DataFrame:
+    """The event per (municipality_id, year) that the merge would choose among ``events``.
+
+    Merging these rows gives the same panel as merging all events.
+    """
+    return _winners(_event_candidates(events)).select(*MERGE_KEY, *PAYLOAD_COLS, "event_ts", "event_id")
+
+
+def _winners(rows: DataFrame) -> DataFrame:
     ts_missing = F.col("event_ts").isNull().cast("int")
     # Larger timestamps must sort first, so order on the negated epoch.
     neg_ts = F.coalesce(-F.unix_micros("event_ts"), F.lit(0))

@@ -139,24 +139,21 @@ def refresh_marts(before: DataFrame, after: DataFrame, gold_root: str) -> list[t
     marts; time_evolution is rebuilt whole.
 
     Changed partitions are rewritten with dynamic partition overwrite, so
-    every other partition keeps its files. If a partition disappears
-    entirely, the mart is rewritten whole (dynamic overwrite cannot empty
-    a partition).
+    every other partition keeps its files. A partition that disappears
+    entirely is replaced by one without rows.
     """
     spark = after.sparkSession
     changed = changed_partitions(before, after).persist()
     n_changed = changed.count()
-    any_removed = changed.where("removed").count() > 0
+    removed = changed.where("removed").collect()
     out = []
     new = build_marts(after)
     for name in MART_NAMES[:2]:
         if n_changed:
             keys = changed.select(*PARTITION_COLS)
-            if any_removed:
-                write_mart(new[name], gold_root, name)
-            else:
-                rows = new[name].join(F.broadcast(keys), on=PARTITION_COLS, how="left_semi")
-                write_mart(rows, gold_root, name, dynamic=True)
+            rows = new[name].join(F.broadcast(keys), on=PARTITION_COLS, how="left_semi")
+            write_mart(rows, gold_root, name, dynamic=True)
+            lake.empty_partitions(new[name], mart_path(gold_root, name), PARTITION_COLS, removed)
         n = read_mart(spark, gold_root, name).count()
         out.append((name, n_changed, n))
     st = write_mart(new["time_evolution"], gold_root, "time_evolution")

@@ -17,7 +17,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Window
 
 from panelforge.functions import to_timestamp_iso
-from panelforge.operators import audit, clean, clusters, evaluate, features, folds, forecast, marts, models, outlook, profile, quality
+from panelforge.operators import audit, clean, clusters, evaluate, features, folds, forecast, history, inequality, marts, models, outlook, profile, quality
 from panelforge.plans import backtest
 from panelforge.plans import gold as G
 from panelforge.plans import silver as S
@@ -27,7 +27,7 @@ from panelforge.sources import bronze, lake, stores, translate
 from panelforge.streaming import landing
 from panelforge.streaming.decode import decode_records
 from panelforge.session import run_dir
-from panelforge.sources.tables import load_raw
+from panelforge.sources.tables import RawTables, load_raw
 
 
 def conformed(spark: SparkSession, root: str) -> S.Conformed:
@@ -629,6 +629,36 @@ def source_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return audit.source_reconciliation(c.indicator, c.events)
 
 
+def region_name_variants(spark: SparkSession, root: str) -> DataFrame:
+    """How regions and state names are spelled, and the literacy rate when their spellings are folded."""
+    raw = load_raw(spark, root)
+    return audit.name_variants(raw.municipalities.select(F.col("nome_regiao").alias("region"), F.col("nome_uf").alias("state_name")),
+                               raw.states.select(F.col("regiao").alias("region"), F.col("nome").alias("state_name")), panel(spark, root))
+
+
+def missing_results(spark: SparkSession, root: str) -> DataFrame:
+    """Municipalities without a published result in a year, and why."""
+    c = conformed(spark, root)
+    return audit.missing_results(c.municipalities, S.tagged(c).select("municipality_id", "year", "reject_reason").persist(), load_raw(spark, root).indicator)
+
+
+def reported_rate_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every rate that the stream has reported for a municipality and year, with its period of validity."""
+    return history.rate_history(clean.clean_events(decode_records(load_raw(spark, root).stream_records), "arrival_ts"))
+
+
+# --- inequality ------------------------------------------------------------------------
+
+def regional_inequality(spark: SparkSession, root: str) -> DataFrame:
+    """How much of the inequality between municipalities lies between regions, between their states and within states."""
+    return inequality.regional_inequality(panel(spark, root), conformed(spark, root).states)
+
+
+def worsening_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Municipalities that miss their target every year and fall further behind each time."""
+    return inequality.worsening_gaps(marts.target_vs_result(panel(spark, root)))
+
+
 # --- stream ------------------------------------------------------------------------
 
 def _records_path(root: str) -> str:
@@ -715,17 +745,23 @@ def _split_records(spark: SparkSession, root: str, cutoff: str):
 UPSERT_CUTOFF = "2025-07-01 00:00:00"
 
 
+def _early_silver(raw: RawTables, records: DataFrame, out: str) -> None:
+    """Publish Silver from ``records``, and beside it the current events that later merges need."""
+    base = S.conform(raw, records)
+    base.events = incremental.store_current_events(base.events, f"{out}/events")
+    res = S.silver_build(base, f"{out}/silver", f"{out}/rejected", f"{out}/reports")
+    if not res.passed:
+        raise S.QualityGateError(f"quality report failed: {res.report_path}")
+
+
 def silver_event_upsert(spark: SparkSession, root: str, cutoff: str = UPSERT_CUTOFF) -> DataFrame:
     """Build Silver from records before ``cutoff``, then merge the later records
     into it, rewriting only the touched (year, state) partitions."""
     raw = load_raw(spark, root)
     before, after = _split_records(spark, root, cutoff)
     out = run_dir(spark, "upsert")
-    base = S.conform(raw, before)
-    res = S.silver_build(base, f"{out}/silver", f"{out}/rejected", f"{out}/reports")
-    if not res.passed:
-        raise S.QualityGateError(f"quality report failed: {res.report_path}")
-    incremental.upsert_events(spark, raw, before, after, f"{out}/silver", f"{out}/reports")
+    _early_silver(raw, before, out)
+    incremental.upsert_events(spark, raw, after, f"{out}/silver", f"{out}/events", f"{out}/reports")
     return S.read_silver(spark, f"{out}/silver")
 
 
@@ -735,14 +771,12 @@ def gold_partition_refresh(spark: SparkSession, root: str, cutoff: str = UPSERT_
     raw = load_raw(spark, root)
     before, after = _split_records(spark, root, cutoff)
     out = run_dir(spark, "refresh")
-    res = S.silver_build(S.conform(raw, before), f"{out}/silver", f"{out}/rejected", f"{out}/reports")
-    if not res.passed:
-        raise S.QualityGateError(f"quality report failed: {res.report_path}")
+    _early_silver(raw, before, out)
     old = S.read_silver(spark, f"{out}/silver")
     G.gold_build(old, f"{out}/gold")
     # Keep the pre-merge version for the comparison: the upsert rewrites the folder.
     old.write.mode("overwrite").parquet(f"{out}/silver_before")
-    incremental.upsert_events(spark, raw, before, after, f"{out}/silver", f"{out}/reports")
+    incremental.upsert_events(spark, raw, after, f"{out}/silver", f"{out}/events", f"{out}/reports")
     new = S.read_silver(spark, f"{out}/silver")
     rows = G.refresh_marts(spark.read.parquet(f"{out}/silver_before"), new, f"{out}/gold")
     return spark.createDataFrame(rows, "table_name string, rewritten_partitions bigint, row_count bigint")

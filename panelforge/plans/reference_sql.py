@@ -343,3 +343,41 @@ SOURCE_RECONCILIATION = (
     "SELECT year, count(*) FILTER (WHERE s IS NULL) AS batch_only, count(*) FILTER (WHERE b IS NULL) AS stream_only, "
     "count(*) FILTER (WHERE b IS NOT NULL AND s IS NOT NULL) AS both, count(d) AS compared, avg(d) AS mean_difference, "
     "avg(abs(d)) AS mean_abs_difference, max(abs(d)) AS max_abs_difference FROM k GROUP BY year")
+
+_FOLD = "trim(regexp_replace(lower(strip_accents({})), '[^\\p{{L}}\\p{{Nd}}]+', ' ', 'g'))"
+REGION_NAME_VARIANTS = WITH_SILVER + (
+    ", named AS (SELECT 'region' AS attribute, region AS value, literacy_rate FROM silver UNION ALL SELECT 'state_name', state_name, literacy_rate FROM silver), "
+    "written AS (SELECT 'region' AS attribute, nome_regiao AS value, 1 AS d, 0 AS s FROM municipality_directory UNION ALL "
+    "SELECT 'state_name', nome_uf, 1, 0 FROM municipality_directory UNION ALL SELECT 'region', regiao, 0, 1 FROM state_codes UNION ALL "
+    "SELECT 'state_name', nome, 0, 1 FROM state_codes), "
+    f"spelled AS (SELECT attribute, value, {_FOLD.format('value')} AS folded, CAST(sum(d) AS BIGINT) AS directory_rows, CAST(sum(s) AS BIGINT) AS state_list_rows "
+    "FROM written WHERE value IS NOT NULL GROUP BY ALL) "
+    "SELECT *, (SELECT count(*) FROM named n WHERE n.attribute = w.attribute AND n.value = w.value) AS rows, "
+    "(SELECT avg(literacy_rate) FROM named n WHERE n.attribute = w.attribute AND n.value = w.value) AS mean_rate, "
+    f"(SELECT count(*) FROM named n WHERE n.attribute = w.attribute AND {_FOLD.format('n.value')} = w.folded) AS folded_rows, "
+    f"(SELECT avg(literacy_rate) FROM named n WHERE n.attribute = w.attribute AND {_FOLD.format('n.value')} = w.folded) AS folded_mean_rate FROM spelled w")
+
+MISSING_RESULTS = WITH_SILVER + (
+    f", others AS (SELECT DISTINCT {_pad('id_municipio')} AS municipality_id, {_whole('ano')} AS year FROM literacy_indicator "
+    f"WHERE rede IS NULL OR {_trim('rede')} <> '3') "
+    "SELECT m.municipality_id, y.year, m.municipality_name, m.state_code, m.region, "
+    "CASE WHEN t.reason IS NOT NULL THEN t.reason WHEN o.year IS NOT NULL THEN 'other_network' ELSE 'not_measured' END AS reason "
+    "FROM mun m CROSS JOIN (SELECT DISTINCT year FROM silver) y "
+    "LEFT JOIN tagged t ON t.municipality_id = m.municipality_id AND t.year = y.year "
+    "LEFT JOIN others o ON o.municipality_id = m.municipality_id AND o.year = y.year "
+    "WHERE m.municipality_id IS NOT NULL AND (t.municipality_id IS NULL OR t.reason IS NOT NULL)")
+
+REGIONAL_INEQUALITY = WITH_SILVER + (
+    ", r AS (SELECT s.year, s.state_code, t.region, literacy_rate AS rate FROM silver s JOIN sts t ON s.state_code = t.state_code), "
+    "m AS (SELECT *, avg(rate) OVER (PARTITION BY year) AS a, avg(rate) OVER (PARTITION BY year, region) AS b, avg(rate) OVER (PARTITION BY year, state_code) AS c FROM r) "
+    "SELECT year, count(*) AS municipalities, round(avg(rate), 6) AS mean_rate, round(avg((rate - a) ** 2), 6) AS total_variance, "
+    "round(avg((b - a) ** 2), 6) AS between_regions, round(avg((c - b) ** 2), 6) AS between_states, round(avg((rate - c) ** 2), 6) AS within_states, "
+    "round(avg(rate) FILTER (WHERE region IN ('Sul', 'Sudeste')) - avg(rate) FILTER (WHERE region IN ('Norte', 'Nordeste')), 6) AS south_north_gap FROM m GROUP BY year")
+
+WORSENING_GAPS = WITH_SILVER + _TVR_CTE + (
+    ", g AS (SELECT municipality_id, municipality_name, state_code, region, year, round(gap_municipality, 6) AS gap FROM tvr WHERE gap_municipality IS NOT NULL), "
+    "l AS (SELECT *, lag(gap) OVER (PARTITION BY municipality_id ORDER BY year) AS before FROM g) "
+    "SELECT municipality_id, any_value(municipality_name) AS municipality_name, any_value(state_code) AS state_code, any_value(region) AS region, count(*) AS years, "
+    "min(year) AS first_year, max(year) AS last_year, arg_min(gap, year) AS first_gap, arg_max(gap, year) AS last_gap, "
+    "(arg_max(gap, year) - arg_min(gap, year)) / (max(year) - min(year)) AS yearly_change FROM l GROUP BY municipality_id "
+    "HAVING count(*) > 1 AND max(gap) < 0 AND count(*) FILTER (WHERE gap >= before) = 0")

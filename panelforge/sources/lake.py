@@ -3,7 +3,7 @@ typed loads of the published marts."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
@@ -47,6 +47,16 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: list[str], files
     return df.sparkSession.read.schema(df.schema).parquet(path).count()
 
 
+def empty_partitions(like: DataFrame, path: str, partition_cols: list[str], values: list[Row]) -> None:
+    """Replace each partition that ``values`` names by one without rows; a dynamic overwrite leaves such partitions as they were.
+
+    ``like`` has the columns of the table. Partition values are numbers or plain codes.
+    """
+    nothing = like.drop(*partition_cols).limit(0)
+    for v in values:
+        nothing.write.mode("overwrite").parquet("/".join([path.rstrip("/"), *[f"{c}={v[c]}" for c in partition_cols]]))
+
+
 def write_single(df: DataFrame, path: str, sort_cols: list[str] | None = None) -> int:
     """Replace a small aggregate table with one Parquet file."""
     out = df.coalesce(1)

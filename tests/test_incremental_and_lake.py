@@ -9,7 +9,7 @@ from helpers import assert_same_rows, data_root, rows_of_spark
 
 from panelforge.plans import gold as G
 from panelforge.plans import literacy as L
-from panelforge.sources import bronze, translate
+from panelforge.sources import bronze, lake, translate
 
 
 def test_upsert_equals_a_full_build_and_is_idempotent(spark):
@@ -19,6 +19,17 @@ def test_upsert_equals_a_full_build_and_is_idempotent(spark):
     assert_same_rows(rows_of_spark(merged), rows_of_spark(full, merged.columns))
 
 
+def test_an_emptied_partition_leaves_the_other_files_alone(spark, scratch):
+    rows = spark.createDataFrame([(2024, "BA", 1.0), (2024, "RO", 2.0)], "year int, state_code string, literacy_rate double")
+    path = os.path.join(scratch, "table")
+    lake.write_partitioned(rows, path, ["year", "state_code"])
+    files = lambda state: sorted(os.listdir(os.path.join(path, "year=2024", f"state_code={state}")))
+    before = files("BA")
+    lake.empty_partitions(rows, path, ["year", "state_code"], rows.where("state_code = 'RO'").collect())
+    assert [tuple(r) for r in lake.read_partitioned(spark, path, rows.schema).select(*rows.columns).collect()] == [(2024, "BA", 1.0)]
+    assert files("BA") == before
+
+
 def test_refresh_leaves_marts_equal_to_a_rebuild(spark):
     root = data_root("sf0.001")
     out = {r["table_name"]: r for r in L.gold_partition_refresh(spark, root).collect()}

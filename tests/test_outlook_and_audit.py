@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import numpy as np
 import pytest
-from helpers import assert_matches_sql, data_root, duck
+from helpers import assert_matches_sql, assert_same_rows, data_root, duck, rows_of_spark
 from pyspark.sql import functions as F
 
-from panelforge.operators import clusters, outlook
+from panelforge.operators import audit, clusters, history, outlook
 from panelforge.plans import literacy as L
 from panelforge.plans import reference_sql as R
 
 CASES = [("coercion_losses", R.COERCION_LOSSES), ("source_reconciliation", R.SOURCE_RECONCILIATION), ("support_queue", R.SUPPORT_QUEUE),
-         ("target_projection", R.TARGET_PROJECTION)]
+         ("target_projection", R.TARGET_PROJECTION), ("region_name_variants", R.REGION_NAME_VARIANTS), ("missing_results", R.MISSING_RESULTS),
+         ("regional_inequality", R.REGIONAL_INEQUALITY), ("worsening_gaps", R.WORSENING_GAPS)]
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
@@ -85,3 +88,36 @@ def test_municipality_clusters_use_years_with_a_target(spark):
             ("3", "BA", "N", 2024, 40.0, None)]
     results = spark.createDataFrame(rows, "municipality_id string, state_code string, region string, year int, literacy_rate double, gap_municipality double")
     assert [tuple(r) for r in clusters.with_evolution(results, 2024).collect()] == [("1", "BA", "N", 53.0, -2.0, 3.0)]
+
+
+def test_names_are_folded_to_letters_and_digits(spark):
+    names = ["Centro-Oeste", " centro  oeste", "São Paulo", "Sa\u0303o PAULO!", "ﬁ 2", "--", None]
+    got = spark.createDataFrame([(n,) for n in names], "name string").select(audit.folded("name")).collect()
+    assert [r[0] for r in got] == ["centro oeste", "centro oeste", "sao paulo", "sao paulo", "fi 2", "", None]
+
+
+def test_rate_history_replays_the_stream(spark):
+    # Made-up events of two municipalities over a few days, late and repeated ones included.
+    rng = np.random.default_rng(8)
+    start = dt.datetime(2024, 5, 1)
+    pick = lambda *values: values[int(rng.integers(len(values)))]
+    rows = []
+    for _ in range(300):
+        at = start + dt.timedelta(hours=int(rng.integers(200)))
+        event = None if rng.random() < 0.1 else start + dt.timedelta(hours=int(rng.integers(-100, 200)))
+        rows.append((pick("0000001", "0000002"), 2024, at, event, pick("a", "b", None), pick(50.0, 60.0, 70.0, None)))
+    rows += rows[:50] + [(None, 2024, start, start, "a", 1.0)]
+    got = history.rate_history(spark.createDataFrame(rows, "municipality_id string, year int, arrival_ts timestamp, event_ts timestamp, event_id string, literacy_rate double"))
+    last = lambda v, missing: (v is None, missing if v is None else v)
+    order = lambda r: (r[3] is None, r[3] and -r[3].timestamp(), last(r[4], ""), last(r[5], 0.0))
+    expected = []
+    for key in ("0000001", "0000002"):
+        own, periods = [r for r in rows if r[0] == key], []
+        for at in sorted({r[2] for r in own}):
+            rate = min((r for r in own if r[2] <= at), key=order)[5]
+            if not periods or periods[-1][1] != rate:
+                periods.append((at, rate))
+        ends = [at for at, _ in periods[1:]] + [None]
+        expected += [(key, 2024, at, end, rate) for (at, rate), end in zip(periods, ends)]
+    assert len(expected) > 6
+    assert_same_rows(rows_of_spark(got), expected)
