@@ -1,6 +1,6 @@
 """Repeated lines, small edits included.
 
-Lines that differ by at most ``edits`` character edits form a class. A line cut
+Lines that differ by few character edits form a class; the limit falls with their length. A line cut
 into ``edits + 1`` segments keeps one of them unharmed, so two such lines share a
 segment at nearly the same place. Every distinct line probes the segments that a
 line of its own or a slightly smaller length can share with it, and the pairs
@@ -88,7 +88,7 @@ def segment_keys(line: Column, size: Column, edits: int) -> Column:
             # The first segment with i edits at most before it, or the rest with fewer after it.
             low = max(-i, less - (edits - i))
             high = min(i, less + (edits - i))
-            keys += [F.xxhash64(F.substring(line, start + 1 + shift, length), size - less, F.lit(i)) for shift in range(low, high + 1)]
+            keys += [F.xxhash64(F.substring(line, start + 1 + shift, length), size - less, F.lit(i + edits * edits)) for shift in range(low, high + 1)]
     return F.array(*keys)
 
 
@@ -104,24 +104,33 @@ def character_counts(line: str) -> Column:
     return reduce(Column.bitwiseOR, [F.shiftleft(code(c), 2 * i) for i, c in enumerate(COUNTED)])
 
 
-def repeated_lines(docs: DataFrame, edits: int = 2, min_chars: int = 24) -> DataFrame:
+def edit_limit(size: Column, edits: int, segment: int) -> Column:
+    """Edits allowed for a line: so many that each of its segments, one more than edits, has ``segment`` characters."""
+    return F.greatest(F.lit(0), F.least(F.lit(edits), F.floor(size / segment) - 1)).cast("int")
+
+
+def repeated_lines(docs: DataFrame, edits: int = 2, segment: int = 8) -> DataFrame:
     """Every line that occurs more than once in the corpus, edited copies included.
 
     Returns ``doc_id, line_no`` (from 0)``, class_id`` and ``first``, true for one
-    occurrence per class: the smallest doc_id and line_no. Lines of at least
-    ``min_chars`` characters also join the classes of lines within ``edits``
-    edits; shorter ones repeat only when equal. Blank lines, null and empty texts
+    occurrence per class: the smallest doc_id and line_no. Two lines are in one class
+    when they are equal or at most ``edits`` edits apart. The shorter line must have
+    ``segment`` characters for each edit and one more time; with the defaults that is
+    one edit from 16 characters and two from 24. Blank lines, null and empty texts
     and rows without a doc_id have no lines. Rows repeating a doc_id and text
     count as one.
     """
-    if min_chars <= edits * 3:
-        raise ValueError("min_chars must exceed three times the edits")
+    if segment < 4:
+        raise ValueError("a segment needs at least four characters")
     lines = (docs.where("doc_id is not null and text is not null")
              .select("doc_id", F.posexplode(F.split(F.col("text").cast("string"), "\n")).alias("line_no", "line"))
              .where(F.trim("line") != "").withColumn("node", F.xxhash64("line")))
-    distinct = lines.select("node", "line").where(F.length("line") >= min_chars).distinct()
+    distinct = lines.select("node", "line").where(F.length("line") >= 2 * segment).distinct()
     distinct = stored(distinct.withColumn("size", F.length("line")), "distinct-lines")
-    keys = distinct.select("node", segment_keys(F.col("line"), F.col("size"), edits).alias("keys"))
+    # A line meets those of its own limit, and where it is little longer than lines of a lower limit, those as well.
+    limited = [F.when(F.col("size").between(segment * (n + 1), segment * (n + 2) - 1 + n if n < edits else F.lit(2**31 - 1)),
+                      segment_keys(F.col("line"), F.col("size"), n)) for n in range(1, edits + 1)]
+    keys = distinct.select("node", F.flatten(F.array_compact(F.array(*limited))).alias("keys"))
     keys = keys.select("node", F.explode("keys").alias("block")).repartition("block")
     # Most lines are alone with all of their keys and leave here. Both sides read the node, so they share one exchange.
     crowded = keys.groupBy("block").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low != high").select("block")
@@ -129,14 +138,18 @@ def repeated_lines(docs: DataFrame, edits: int = 2, min_chars: int = 24) -> Data
     counts = distinct.join(met.select("node").distinct(), "node").select("node", F.lit(0).alias("rank"), "size", character_counts("line").alias("counts"))
     postings = met.join(counts, "node")
     # An edit changes at most two counts by one.
-    possible = ((F.abs(F.col("x.size") - F.col("y.size")) <= edits)
-                & (F.bit_count(F.col("x.counts").bitwiseXOR(F.col("y.counts"))) <= 2 * edits))
+    limit = edit_limit(F.least("x.size", "y.size"), edits, segment)
+    possible = ((F.abs(F.col("x.size") - F.col("y.size")) <= limit)
+                & (F.bit_count(F.col("x.counts").bitwiseXOR(F.col("y.counts"))) <= 2 * limit))
 
     def verified(pairs: DataFrame) -> DataFrame:
         # Written pairs have a known size: where they are few, the lines need not be shuffled to meet them.
         pairs = stored(pairs, "possible-pairs")
         text = lambda c: distinct.select(F.col("node").alias(c), F.col("line").alias(f"line_{c}"))
-        return pairs.join(text("a"), "a").join(text("b"), "b").where(within_edits(F.col("line_a"), F.col("line_b"), edits)).select("a", "b")
+        a, b = F.col("line_a"), F.col("line_b")
+        allowed = edit_limit(F.least(F.length(a), F.length(b)), edits, segment)
+        close = reduce(Column.__or__, [(allowed == n) & within_edits(a, b, n) for n in range(1, edits + 1)])
+        return pairs.join(text("a"), "a").join(text("b"), "b").where(close).select("a", "b")
 
     near = linked_groups(postings, possible, verified)
     places = lines.select("doc_id", "line_no", "node").join(near, "node", "left").select(

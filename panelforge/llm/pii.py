@@ -31,7 +31,8 @@ DIGITS = re.compile(r"[0-9]+")
 CARD = re.compile(r"[0-9]([ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 ACCOUNT = re.compile(r"(?: (?:no\.?|number|id))?[ :#=]{1,3}([A-Z]{0,2}[0-9](?:[ -]?[A-Z0-9]){5,33})(?![A-Za-z0-9])")
-HOUSE = re.compile(r"([0-9]{1,5}[A-Za-z]? (?:[A-Z][a-z]+ ){1,3})$")
+HOUSE = re.compile(r"[0-9]{1,5}[A-Za-z]?$")
+CAPITALISED = re.compile(r"[A-Z][a-z]+")
 PROFILE = re.compile(r"(?:[^\s/@]+:[^\s/@]+@)?[A-Za-z0-9.-]+/(?:~|u/|user/|users/|in/|profile/)[A-Za-z0-9._-]+")
 
 SPANS = T.ArrayType(T.StructType().add("kind", "string").add("start", "integer").add("end", "integer"))
@@ -56,6 +57,24 @@ def luhn(digits: str) -> bool:
     return (sum(map(int, odd)) + sum(sum(divmod(2 * int(d), 10)) for d in even)) % 10 == 0
 
 
+def house_number(text: str, first: int, end: int) -> int:
+    """Start of the house number before the one to three capitalised words that end in a space at ``end``; -1 if there is none.
+
+    Words may have any length. Nothing before ``first`` is read.
+    """
+    for words in range(4):
+        if end <= first or text[end - 1] != " ":
+            return -1
+        start = text.rfind(" ", first, end - 1) + 1 or first
+        # A house number takes at most six characters.
+        if words and (m := HOUSE.search(text, max(start, end - 7), end - 1)):
+            return m.start()
+        if not CAPITALISED.fullmatch(text, start, end - 1):
+            return -1
+        end = start
+    return -1
+
+
 def find(text: str, anchors: ahocorasick.Automaton) -> list[tuple[str, int, int]]:
     """All spans of one text as (kind, start, end), ordered by kind and start.
 
@@ -99,9 +118,9 @@ def find(text: str, anchors: ahocorasick.Automaton) -> list[tuple[str, int, int]
             if (m := ACCOUNT.match(text, last + 1)) and m.start(1) >= free["account"]:
                 add("account", *m.span(1))
         elif anchor == "street":
-            m = HOUSE.search(text, max(free["address"], at - 80), at)
-            if m and not text[last + 1:last + 2].isalnum():
-                add("address", m.start(), last + 1)
+            start = house_number(text, free["address"], at)
+            if start >= 0 and not text[last + 1:last + 2].isalnum():
+                add("address", start, last + 1)
         elif at >= free["profile"] and (m := PROFILE.match(text, last + 1)):
             add("profile", at, m.end())
     return [(kind, start, end) for kind in KINDS for start, end in found[kind]]

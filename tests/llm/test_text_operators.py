@@ -66,6 +66,14 @@ def test_personal_data_equals_plain_patterns(documents):
     assert [r[0] for r in hidden] == ["to <email> now", None]
 
 
+def test_streets_of_any_length_are_found(documents):
+    # Made-up addresses.
+    name = "L" + "o" * 200
+    text = f"at 12b {name} {name} Ost Street, 1234567 Long Lane; 5 a Road, Big Road, 3 One Two Three Four Road, 9 Street"
+    (spans,), = documents((1, text)).select(pii.personal_data("text")).collect()
+    assert [text[s.start:s.end] for s in spans if s.kind == "address"] == [f"12b {name} {name} Ost Street", "34567 Long Lane"]
+
+
 def test_benchmark_hits_and_their_removal(spark, documents):
     item = " ".join(WORDS[:14])
     items = spark.createDataFrame([(7, item), (8, "Kurz é"), (9, None), (10, "!?")], "item_id bigint, text string")
@@ -136,6 +144,36 @@ def test_repeated_lines_and_their_removal(documents):
     assert kept[2] == "" and kept[3] is None and kept[1].startswith(line)
 
 
+def test_line_classes_equal_brute_force(documents):
+    rnd = random.Random(11)
+    lines_ = ["".join(rnd.choices("abcde ", k=rnd.choice([7, 12, 16, 17, 22, 23, 24, 25, 30]))).strip() + "x" for _ in range(40)]
+    for line in lines_[:]:
+        for changes in (1, 2):
+            copy = list(line)
+            for _ in range(changes):
+                at = rnd.randrange(len(copy))
+                copy[at:at + rnd.randint(0, 1)] = rnd.choice(["", "q", "é"])
+            lines_.append("".join(copy))
+    lines_ += lines_[:5]
+
+    def distance(a, b):
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            row, last = [i], row
+            for j, y in enumerate(b, 1):
+                row.append(min(last[j] + 1, row[-1] + 1, last[j - 1] + (x != y)))
+        return row[-1]
+
+    group = list(range(len(lines_)))
+    for i, a in enumerate(lines_):
+        for j, b in enumerate(lines_[:i]):
+            if group[i] != group[j] and distance(a, b) <= max(0, min(2, min(len(a), len(b)) // 8 - 1)):
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    expected = {i: g == i for i, g in enumerate(group) if group.count(g) > 1}
+    assert {r.doc_id: r["first"] for r in lines.repeated_lines(documents(*enumerate(lines_))).collect()} == expected
+
+
 def test_secrets_are_told_apart_by_their_owners(spark):
     # Made-up credentials.
     shared, own = "0123456789abcdef01234567", "fedcba9876543210fedcba98"
