@@ -17,14 +17,14 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Window
 
 from panelforge.functions import to_timestamp_iso
-from panelforge.operators import audit, clean, clusters, evaluate, features, folds, forecast, history, inequality, marts, models, outlook, profile, quality
+from panelforge.operators import audit, clean, clusters, drift, evaluate, features, folds, forecast, history, inequality, marts, models, outlook, profile, quality
 from panelforge.plans import backtest
 from panelforge.plans import gold as G
 from panelforge.plans import silver as S
 from panelforge.schema import LEVELS
 from panelforge.plans import incremental
 from panelforge.sources import bronze, lake, stores, translate
-from panelforge.streaming import landing
+from panelforge.streaming import alerts, compaction, landing
 from panelforge.streaming.decode import decode_records
 from panelforge.session import run_dir
 from panelforge.sources.tables import RawTables, load_raw
@@ -356,6 +356,13 @@ def prepare_training_set(spark: SparkSession, root: str) -> DataFrame:
     return features.prepare_training_set(panel(spark, root))[0]
 
 
+def feature_drift(spark: SparkSession, root: str) -> DataFrame:
+    """How far the label and each feature have moved between the training and the test year."""
+    prepared, chosen = features.prepare_training_set(panel(spark, root))
+    numeric, categorical = _feature_sets(chosen)
+    return drift.feature_drift(prepared, ["label", *numeric], categorical)
+
+
 def split_store(spark: SparkSession, root: str) -> DataFrame:
     """Reuse the split saved for this dataset, else rebuild and save it."""
     import hashlib
@@ -713,6 +720,22 @@ def landed_event_scan(spark: SparkSession, root: str) -> DataFrame:
     return landing.scan_landed_events(spark, f"{out}/events")
 
 
+def landed_event_compaction(spark: SparkSession, root: str) -> DataFrame:
+    """Land the stream, merge the small files of each arrival date, and count lines and files per date."""
+    out = run_dir(spark, "landing")
+    landing.land_records(landing.read_record_stream(spark, _records_path(root)), f"{out}/events", f"{out}/checkpoint")
+    compaction.compact_landed(spark, f"{out}/events", f"{out}/compaction")
+    return landing.landed_files(spark, f"{out}/events").select("dt", "lines", "files")
+
+
+def stream_target_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Streamed measurements below their municipality's target of that year, each raised once."""
+    out, raw = run_dir(spark, "target_alerts"), load_raw(spark, root)
+    alerts.raise_target_alerts(landing.read_record_stream(spark, _records_path(root)), clean.clean_municipality_targets(raw.municipality_targets, with_removed=False),
+                               clean.clean_municipalities(raw.municipalities), f"{out}/alerts", f"{out}/checkpoint")
+    return alerts.read_alerts(spark, f"{out}/alerts")
+
+
 def approx_daily_reporters(spark: SparkSession, root: str) -> DataFrame:
     return landing.daily_reporters(load_raw(spark, root).stream_records)
 

@@ -381,3 +381,9 @@ WORSENING_GAPS = WITH_SILVER + _TVR_CTE + (
     "min(year) AS first_year, max(year) AS last_year, arg_min(gap, year) AS first_gap, arg_max(gap, year) AS last_gap, "
     "(arg_max(gap, year) - arg_min(gap, year)) / (max(year) - min(year)) AS yearly_change FROM l GROUP BY municipality_id "
     "HAVING count(*) > 1 AND max(gap) < 0 AND count(*) FILTER (WHERE gap >= before) = 0")
+
+STREAM_TARGET_ALERTS = (
+    "SELECT DISTINCT event_id, e.municipality_id, municipality_name, m.state_code, e.year, literacy_rate, target, literacy_rate - target AS gap "
+    f"FROM ({EVENTS_CTE}) e JOIN (SELECT municipality_id, year, {_TARGET_CASE['municipality']} AS target FROM ({MUNICIPALITY_TARGETS_CTE})) t "
+    f"ON e.municipality_id = t.municipality_id AND e.year = t.year LEFT JOIN ({MUNICIPALITIES_CTE}) m ON e.municipality_id = m.municipality_id "
+    "WHERE literacy_rate BETWEEN 0 AND 100 AND literacy_rate < target")
