@@ -129,9 +129,10 @@ def repeated_lines(docs: DataFrame, edits: int = 2, segment: int = 8) -> DataFra
     distinct = stored(distinct.withColumn("size", F.length("line")), "distinct-lines")
     # A line meets those of its own limit, and where it is little longer than lines of a lower limit, those as well.
     limited = [F.when(F.col("size").between(segment * (n + 1), segment * (n + 2) - 1 + n if n < edits else F.lit(2**31 - 1)),
-                      segment_keys(F.col("line"), F.col("size"), n)) for n in range(1, edits + 1)]
-    keys = distinct.select("node", F.flatten(F.array_compact(F.array(*limited))).alias("keys"))
-    keys = keys.select("node", F.explode("keys").alias("block")).repartition("block")
+                      segment_keys(F.col("line"), F.col("size"), n)).otherwise(F.array().cast("array<bigint>")) for n in range(1, edits + 1)]
+    keys = distinct.select("node", F.concat(*limited).alias("keys"))
+    # Every line has keys; the outer form spares a filter that would compute them twice.
+    keys = keys.select("node", F.explode_outer("keys").alias("block")).repartition("block")
     # Most lines are alone with all of their keys and leave here. Both sides read the node, so they share one exchange.
     crowded = keys.groupBy("block").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low != high").select("block")
     met = stored(keys.join(crowded, "block").distinct(), "shared-segments")
