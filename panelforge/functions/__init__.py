@@ -1,6 +1,7 @@
 """Scalar and aggregate column expressions used across the operators."""
 
 from panelforge.functions.parse import (
+    computed_once,
     half_even,
     json_text,
     pad_id,
@@ -11,10 +12,12 @@ from panelforge.functions.parse import (
     to_number,
     to_timestamp_iso,
     to_whole_int,
+    whole_int,
 )
 from panelforge.functions.stats import count_where, ols_intercept, ols_slope, pearson, safe_ratio
 
 __all__ = [
+    "computed_once",
     "count_where",
     "half_even",
     "json_text",
@@ -30,4 +33,5 @@ __all__ = [
     "to_number",
     "to_timestamp_iso",
     "to_whole_int",
+    "whole_int",
 ]

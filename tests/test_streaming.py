@@ -129,3 +129,11 @@ def test_decode_keeps_types_and_drops_bad_payloads(spark):
     rows = decode_records(df).orderBy("sequence_number").collect()
     assert len(rows) == 2
     assert rows[1]["municipality_id"] == " 15" and rows[1]["year"] == 2024 and rows[1]["literacy_percentage"] == 62.5
+
+
+def test_filters_on_decoded_events_do_not_parse_payloads_again(spark, capsys):
+    events = decode_records(spark.createDataFrame(_records(1), SCHEMA)).where("municipality_id is not null and year = 2024")
+    assert events.count() == 2
+    capsys.readouterr()
+    events.explain()
+    assert capsys.readouterr().out.count("parseJson") == 1
