@@ -80,6 +80,16 @@ def test_trees_grown_together_equal_trees_grown_alone(encoded):
             assert np.allclose(sums[:, 0] / sums[:, 1], _plain_tree(bins, y, w, depth, plan.min_rows))
 
 
+def test_equal_rows_are_put_together(spark):
+    rows = spark.range(6000).selectExpr("cast(id % 2 AS int) AS run", "id AS row_key", "cast(id % 3 = 0 AS int) AS label", "1.5D AS weight",
+                                        "array(cast(id % 5 AS int), cast(id % 7 AS int)) AS bins").repartition(2, "row_key")
+    blocks = [b for share, _, b in trees.training_blocks(rows).collect() if share == 0]
+    kinds = [r for b in blocks for r in b.values()]
+    assert len(blocks) == 2 and all(len(r.bins) == 5 * 7 * 2 for r in kinds)
+    assert sum(r.times(None).sum() for r in kinds) == 6000
+    assert all((r.bins[r.kind] == np.stack([r.keys % 5, r.keys % 7], axis=1)).all() and (r.label[r.kind] == (r.keys % 3 == 0)).all() for r in kinds)
+
+
 def test_forests_do_not_depend_on_the_partitions(spark, encoded):
     plans = [trees.Plan(0, 1, seed) for seed in range(6)]
     again = search.encode_folds(_folds(spark).repartition(5, "a"), ["a", "b"], ["region"], partitions=5)
