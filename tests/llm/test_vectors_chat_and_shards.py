@@ -66,12 +66,13 @@ def test_long_dialogues_stay_whole_and_huge_ones_keep_their_context(spark):
     assert sorted(views) == ["ann", "bob", "eve"] and all(v.n_messages == 200 for v in views.values())
     assert [views["bob"].text[s.start:s.end] for s in views["bob"].trained] == ["Line 150.<|end|>\n"]
 
-    parts = chat.rotate_perspectives(messages, most_characters=4000).collect()
-    assert len({r.part.block for r in parts}) > 2 and all(r.text.startswith("<|system|>\nBe kind.<|end|>\n") for r in parts)
-    learned = sorted((r.speaker, r.text[s.start:s.end]) for r in parts for s in r.trained)
-    assert learned == sorted((role, f"{text}<|end|>\n") for _, turn, role, text in said if turn)
-    later = [r for r in parts if r.part.block == 1]
-    assert later and all(r.n_messages > 1 + sum(len(o.trained) for o in later) for r in later)
+    # The same dialogue with over six million characters.
+    padded = messages.withColumn("text", F.when(F.col("role") == "system", F.col("text")).otherwise(F.concat("text", F.lit("x" * 32000))))
+    long = chat.rotate_perspectives(padded).collect()
+    assert sorted(r.speaker for r in long) == ["ann", "bob", "eve"]
+    assert all(r.n_messages == 200 and r.text.startswith("<|system|>\nBe kind.<|end|>\n") for r in long)
+    learned = sorted((r.speaker, r.text[s.start:s.end]) for r in long for s in r.trained)
+    assert learned == sorted((role, f"{text}{'x' * 32000}<|end|>\n") for _, turn, role, text in said if turn)
 
 
 def test_mixture_matches_reachable_targets(spark):
