@@ -9,7 +9,7 @@ known texts then separates good from bad ones.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from operator import eq
 
@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from panelforge.operators.ranking import global_positions
+
 CAPITALS = bytes(range(ord("A"), ord("Z") + 1))
 SMALL = CAPITALS.lower()
 DIGITS = b"0123456789"
@@ -58,24 +60,65 @@ def measures(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield pa.array([measure(t.as_py() or "") for t in batch], pa.list_(pa.float64()))
 
 
-def fit_preferences(better: np.ndarray, worse: np.ndarray, penalty: float = 1.0) -> np.ndarray:
-    """Weights of the Bradley-Terry model from pairs: row i of ``better`` was preferred to row i of ``worse``.
+def _slopes(difference: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """First and second derivatives of the logistic loss of the feature differences, in one matrix."""
+    doubt = 1 / (1 + np.exp(np.clip(difference @ weights, -500, 500)))
+    return np.vstack([-difference.T @ doubt, (difference * (doubt * (1 - doubt))[:, None]).T @ difference])
 
-    Newton steps on the logistic loss of the feature differences, with ``penalty`` / 2 times the squared weights.
-    """
-    difference = better - worse
-    weights = np.zeros(difference.shape[1])
+
+def _newton(slopes: Callable[[np.ndarray], np.ndarray], size: int, penalty: float) -> np.ndarray:
+    weights = np.zeros(size)
     for _ in range(50):
-        doubt = 1 / (1 + np.exp(np.clip(difference @ weights, -500, 500)))
-        slope = penalty * weights - difference.T @ doubt
-        curve = (difference * (doubt * (1 - doubt))[:, None]).T @ difference + penalty * np.eye(len(weights))
-        step = np.linalg.solve(curve, slope)
+        found = slopes(weights)
+        step = np.linalg.solve(found[1:] + penalty * np.eye(size), found[0] + penalty * weights)
         weights -= step
         if np.abs(step).max() < 1e-9:
             break
     return weights
 
 
+def fit_preferences(better: np.ndarray, worse: np.ndarray, penalty: float = 1.0) -> np.ndarray:
+    """Weights of the Bradley-Terry model from pairs: row i of ``better`` was preferred to row i of ``worse``.
+
+    Newton steps on the logistic loss of the feature differences, with ``penalty`` / 2 times the squared weights.
+    """
+    return _newton(lambda weights: _slopes(better - worse, weights), better.shape[1], penalty)
+
+
+def _matrix(batch: pa.RecordBatch, column: str) -> np.ndarray:
+    return batch.column(column).flatten().to_numpy(zero_copy_only=False).reshape(len(batch), -1)
+
+
+def fit_preference_rows(pairs: DataFrame, size: int, penalty: float = 1.0) -> np.ndarray:
+    """:func:`fit_preferences` over a table of pairs: ``difference`` has the ``size`` features of the better text less those of the worse.
+
+    Each Newton step is one pass that adds up the derivatives per task.
+    """
+    def slopes(weights: np.ndarray) -> np.ndarray:
+        def partial(batches):
+            total = sum((_slopes(_matrix(b, "difference"), weights) for b in batches if len(b)), np.zeros((size + 1, size)))
+            yield pa.RecordBatch.from_pydict({"sums": pa.array([total.ravel()], pa.list_(pa.float64()))})
+
+        parts = pairs.select("difference").mapInArrow(partial, "sums array<double>").toArrow().column("sums").to_pylist()
+        return np.sum(parts, axis=0).reshape(size + 1, size)
+
+    return _newton(slopes, size, penalty)
+
+
+def middle_quantile(values: DataFrame, column: str, share: float) -> float:
+    """The exact quantile of a column without nulls, halfway between its neighbours where it lies between two rows.
+
+    A sketch bounds the range around it, and only the distinct values in that range are collected.
+    """
+    n = values.count()
+    place, margin = share * (n - 1), 1e-3 + 2 / n
+    low, high = values.select(F.percentile_approx(column, [max(0.0, share - margin), min(1.0, share + margin)], 10000)).first()[0]
+    before = values.where(F.col(column) < low).count()
+    near = values.where(F.col(column).between(low, high)).groupBy(column).count().orderBy(column).collect()
+    ends = before + np.cumsum([r["count"] for r in near])
+    return float(np.mean([near[int(np.searchsorted(ends, at, side="right"))][0] for at in (np.floor(place), np.ceil(place))]))
+
+
 @dataclass
 class QualityModel:
     """Weights of the measures, their centre and scale, and the score that separates good from bad texts.
@@ -111,33 +154,51 @@ class QualityModel:
         return scored(text)
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", sample: int = 20000, rounds: int = 8,
-                at_cut: float = 0.7) -> QualityModel:
+def _preference_pairs(known: DataFrame, good: int, bad: int, rounds: int) -> DataFrame:
+    """``difference`` of ``level`` for pairs of a good and a bad text. Rows are numbered per label in the order of a hash of their id.
+
+    A shift per round pairs every text of the larger class with others each time.
+    """
+    placed = global_positions(known, F.shiftright(F.xxhash64("doc_id"), 54), [F.xxhash64("doc_id"), F.col("doc_id")], ["label"])
+    shift, more_good = F.col("round") * (1 + bad // rounds), good >= bad
+    many = placed.where(F.col("label") == int(more_good)).select(F.col("level").alias("own"), "position", F.explode(F.sequence(F.lit(0), F.lit(rounds - 1))).alias("round"))
+    partner = F.pmod(F.col("position") + shift, F.lit(bad)) if more_good else F.pmod(F.col("position") - shift, F.lit(bad)) % good
+    few = placed.where(F.col("label") == int(not more_good)).select(F.col("level").alias("other"), F.col("position").alias("partner"))
+    pairs = many.select("own", partner.alias("partner")).join(few, "partner")
+    better, worse = ("own", "other") if more_good else ("other", "own")
+    return pairs.select(F.zip_with(better, worse, lambda a, b: a - b).alias("difference"))
+
+
+def fit_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", rounds: int = 8, at_cut: float = 0.7) -> QualityModel:
     """Learn from documents that ``labels`` names by doc_id and marks 1 (good) or 0 (bad) in the column ``label``.
 
-    At most ``sample`` labelled documents are learned from, chosen by a hash of their id; this bounds what the driver
-    holds. Each good one is preferred to ``rounds`` bad ones and each bad one loses to ``rounds`` good ones, so both
-    classes count alike however rare one is. The border is the quantile of all their scores below which the share of bad
-    ones lies. Null ids, other labels and labels without a document are left out, and a repeated id counts once. If all
-    labels are alike there are no pairs: every text then gets ``at_cut`` if they are good, and half of it otherwise.
+    All labelled documents are learned from. Each good one is preferred to ``rounds`` bad ones and each bad one loses to
+    ``rounds`` good ones, so both classes count alike however rare one is. The border is the quantile of all their scores
+    below which the share of bad ones lies. Null ids, other labels and labels without a document are left out, and a repeated
+    id counts once. If all labels are alike there are no pairs: every text then gets ``at_cut`` if they are good, and half of
+    it otherwise.
     """
-    known = (labels.select("doc_id", F.col(label).cast("int").alias("label")).where("doc_id is not null and label in (0, 1)")
-             .groupBy("doc_id").agg(F.max("label").alias("label")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample))
-    # The sample size bounds what is broadcast and collected.
-    rows = (docs.select("doc_id", F.col("text").cast("string").alias("text")).join(F.broadcast(known), "doc_id")
-            .select("doc_id", "label", measures("text").alias("m"))
-            .groupBy("doc_id", "label").agg(F.min("m").alias("m")).orderBy(F.xxhash64("doc_id"), "doc_id").collect())
-    good, found = np.array([r.label == 1 for r in rows], dtype=bool), np.array([r.m for r in rows]).reshape(-1, len(MEASURES))
+    marked = (labels.select("doc_id", F.col(label).cast("int").alias("label")).where("doc_id is not null and label in (0, 1)")
+              .groupBy("doc_id").agg(F.max("label").alias("label")))
+    # Texts are measured where they are read, so that only their measures are exchanged.
+    known = (docs.select("doc_id", measures(F.col("text").cast("string")).alias("m")).join(marked, "doc_id")
+             .groupBy("doc_id", "label").agg(F.min("m").alias("m")).persist())
     size = len(MEASURES)
-    if good.all() or not good.any():
-        border = 0.0 if len(good) and good.all() else np.log(at_cut / (1 - at_cut)) - np.log(at_cut / (2 - at_cut))
+    stats = known.agg(F.count("*").alias("n"), F.count_if(F.col("label") == 1).alias("good"), F.array(*[F.avg(F.col("m")[i]) for i in range(size)]).alias("centre"),
+                      F.array(*[F.stddev_pop(F.col("m")[i]) for i in range(size)]).alias("scale")).first()
+    if stats.good in (0, stats.n):
+        known.unpersist()
+        border = 0.0 if stats.good else np.log(at_cut / (1 - at_cut)) - np.log(at_cut / (2 - at_cut))
         return QualityModel(np.zeros(size), np.zeros(size), np.ones(size), border, at_cut)
-    centre, scale = found.mean(axis=0), found.std(axis=0)
-    scale[scale == 0] = 1
-    level = (found - centre) / scale
-    upper, lower = level[good], level[~good]
-    # A shift per round pairs every text with others each time; rows are in hashed order already.
-    longest = np.arange(max(len(upper), len(lower)))
-    pairs = [(longest % len(upper), (longest + k * (1 + len(lower) // rounds)) % len(lower)) for k in range(rounds)]
-    weights = fit_preferences(np.concatenate([upper[a] for a, _ in pairs]), np.concatenate([lower[b] for _, b in pairs]))
-    return QualityModel(weights, centre, scale, float(np.quantile(level @ weights, 1 - good.mean(), method="midpoint")), at_cut)
+    centre, scale = np.array(stats.centre), np.array(stats.scale)
+    # A measure that is the same everywhere may differ from its mean by rounding.
+    scale[scale < 1e-12] = 1
+    level = F.array(*[(F.col("m")[i] - float(centre[i])) / float(scale[i]) for i in range(size)])
+    levels = known.select("doc_id", "label", level.alias("level"))
+    pairs = _preference_pairs(levels, stats.good, stats.n - stats.good, rounds).persist()
+    weights = fit_preference_rows(pairs, size)
+    pairs.unpersist()
+    rank = sum((F.col("level")[i] * float(weights[i]) for i in range(size)), F.lit(0.0))
+    cut = middle_quantile(levels.select(rank.alias("rank")), "rank", 1 - stats.good / stats.n)
+    known.unpersist()
+    return QualityModel(weights, centre, scale, cut, at_cut)

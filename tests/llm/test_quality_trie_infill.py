@@ -45,6 +45,24 @@ def test_quality_of_held_out_texts(spark):
     assert scores[301] < 0.7
 
 
+@pytest.mark.parametrize("bad_share", [4, 1.5])
+def test_quality_is_learned_from_all_labels(spark, bad_share):
+    # Made-up short texts, more of them than one would sample.
+    rnd = random.Random(8)
+    rows = [(i, " ".join(rnd.choices(WORDS + ["LOUD!", "$#"], k=rnd.randint(3, 9))), int(rnd.random() * bad_share < 1)) for i in range(20_600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    model = quality.fit_quality(docs.drop("quality"), docs.drop("text"))
+    ordered = docs.orderBy(F.xxhash64("doc_id"), "doc_id").collect()
+    found, good = np.array([quality.measure(r.text) for r in ordered]), np.array([r.quality == 1 for r in ordered])
+    level = (found - found.mean(axis=0)) / np.where(found.std(axis=0) > 1e-12, found.std(axis=0), 1)
+    upper, lower = level[good], level[~good]
+    longest = np.arange(max(len(upper), len(lower)))
+    pairs = [(longest % len(upper), (longest + k * (1 + len(lower) // 8)) % len(lower)) for k in range(8)]
+    weights = quality.fit_preferences(np.concatenate([upper[a] for a, _ in pairs]), np.concatenate([lower[b] for _, b in pairs]))
+    assert np.allclose(model.weights, weights, atol=1e-7)
+    assert np.isclose(model.cut, np.quantile(level @ weights, 1 - good.mean(), method="midpoint"), atol=1e-7)
+
+
 def test_quality_without_pairs(spark):
     docs = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
     labels = lambda *rows: spark.createDataFrame(list(rows), "doc_id long, quality int")
