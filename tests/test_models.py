@@ -7,7 +7,8 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.sql import functions as F
 
-from panelforge.operators import evaluate, folds, forecast, models
+from panelforge.operators import evaluate, features, folds, forecast, models
+from panelforge.plans import literacy
 
 
 def _newton_logistic(X, y, w, C, iters=50):
@@ -143,3 +144,11 @@ def test_lag_regression_recovers_a_constant_shift(spark):
     assert abs(rep["persistence"]["mae"] - 4) < 1e-9 and rep["ols"]["mae"] < 1e-9
     cls = {r["predictor"]: r for r in forecast.forecast_vs_target(forecast.with_forecasts(pairs)).collect()}
     assert abs(cls["always_1"]["f1"] - 4 / 7) < 1e-9 and cls["persistence"]["f1"] == 0.0
+
+
+def test_fits_read_stored_training_rows_instead_of_the_panel_plan(spark, tiny_root):
+    prepared, chosen = literacy._train_rows(spark, tiny_root)
+    assert "Join" not in prepared._jdf.queryExecution().analyzed().toString()
+    fresh, same = features.prepare_training_set(literacy.panel(spark, tiny_root))
+    assert chosen == same and prepared.dtypes == fresh.dtypes
+    assert prepared.exceptAll(fresh).isEmpty() and fresh.exceptAll(prepared).isEmpty()
