@@ -13,6 +13,7 @@ import shutil
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from panelforge.streaming import landing
 from panelforge.streaming.decode import decode_records
@@ -137,3 +138,12 @@ def test_filters_on_decoded_events_do_not_parse_payloads_again(spark, capsys):
     capsys.readouterr()
     events.explain()
     assert capsys.readouterr().out.count("parseJson") == 1
+
+
+def test_records_of_one_file_are_decoded_on_all_cores(spark, scratch):
+    _write(spark, scratch, "whole", [r for i in range(0, 4000, 10) for r in _records(i)])
+    records = spark.read.schema(SCHEMA).parquet(scratch)
+    per_task = decode_records(landing.dealt(records)).groupBy(F.spark_partition_id()).count().collect()
+    assert records.rdd.getNumPartitions() == 1
+    assert len(per_task) >= spark.sparkContext.defaultParallelism
+    assert sum(r["count"] for r in per_task) == 800
