@@ -9,7 +9,7 @@ from panelforge.operators.clean import clean_events
 from panelforge.operators.marts import target_for_year
 from panelforge.schema import RATE_RANGE
 from panelforge.streaming.decode import decode_records
-from panelforge.streaming.landing import located
+from panelforge.streaming.landing import dealt, located
 
 ALERTS = ("event_id string, municipality_id string, municipality_name string, state_code string, year int, literacy_rate double, "
           "target double, gap double")
@@ -24,7 +24,7 @@ def raise_target_alerts(records: DataFrame, targets: DataFrame, municipalities:
     """
     spark = records.sparkSession
     aims = targets.select("municipality_id", "year", target_for_year("municipality").alias("target")).where("target is not null")
-    events = clean_events(decode_records(records)).where(F.col("literacy_rate").between(*RATE_RANGE))
+    events = clean_events(decode_records(dealt(records))).where(F.col("literacy_rate").between(*RATE_RANGE))
     below = events.join(aims, ["municipality_id", "year"]).where("literacy_rate < target")
     named = below.join(municipalities.select("municipality_id", "municipality_name", "state_code"), "municipality_id", "left")
     alerts = named.select("event_id", "municipality_id", "municipality_name", "state_code", "year", "literacy_rate", "target",
