@@ -31,6 +31,13 @@ def test_numbers_accept_dot_decimals_only(spark):
     assert got == [61.4, 100.0, 0.0, -3.5, 100.0, None, None, None, None, None, None, None, None, None]
 
 
+def test_white_space_around_ids_and_numbers_does_not_count(spark):
+    """All six characters that regular expressions take as white space, and no other."""
+    around = " \t\n\x0b\f\r"
+    assert _one(spark, [f"{around}1100015{around}", "\u00a042"], pad_id) == ["1100015", "0000\u00a042"]
+    assert _one(spark, [f"{around}61.4{around}", "\u00a061.4", "6 1"], to_number) == [61.4, None, None]
+
+
 def test_years_must_be_whole(spark):
     got = _one(spark, ["2024", "2024.0", "2024.5", "", "n/d", None], to_whole_int)
     assert got == [2024, 2024, None, None, None, None]

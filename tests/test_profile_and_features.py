@@ -139,3 +139,14 @@ def test_translated_export_counts_rows_per_year(panel, rows, scratch):
     assert got == rows.groupby("year").size().to_dict()
     with pytest.raises(ValueError):
         translate.export_translated(panel.drop("literacy_rate"), f"{scratch}/other")
+
+
+def test_paired_years_are_stored_before_several_readers_start(spark, monkeypatch):
+    def stored():
+        return {i.id() for i in spark.sparkContext._jsc.sc().getRDDStorageInfo() if i.numCachedPartitions() == i.numPartitions()}
+
+    before = stored()
+    monkeypatch.setattr(L, "pair_periods", lambda spark, root: spark.range(7001, 7008, 1, 3))
+    pairs = L._computed_pairs(spark, "")
+    assert stored() - before
+    pairs.unpersist()
