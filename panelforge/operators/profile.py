@@ -249,19 +249,16 @@ def correlation_matrix(panel: DataFrame, columns: list[str] = CORRELATION_COLS)
     """Pearson correlation of every ordered pair with pairwise deletion.
 
     One aggregate computes ``regr_count`` and the correlation of each
-    unordered pair; the matrix is mirrored after aggregation.
+    unordered pair; its row is then spread out in both orders, so the
+    panel is aggregated once.
     """
     aggs, items = [], []
     for i, a in enumerate(columns):
         for j in range(i, len(columns)):
             b = columns[j]
             aggs += [F.regr_count(F.col(b), F.col(a)).alias(f"n_{i}_{j}"), pearson(b, a).alias(f"r_{i}_{j}")]
-            items.append(f"'{a}', '{b}', n_{i}_{j}, r_{i}_{j}")
-    row = panel.agg(*aggs)
-    tri = row.selectExpr(f"stack({len(items)}, {', '.join(items)}) as (column_a, column_b, pairs, corr)")
-    lower = tri.where(F.col("column_a") != F.col("column_b")).select(
-        F.col("column_b").alias("column_a"), F.col("column_a").alias("column_b"), "pairs", "corr")
-    out = tri.unionByName(lower)
+            items += [f"'{x}', '{y}', n_{i}_{j}, r_{i}_{j}" for x, y in dict.fromkeys([(a, b), (b, a)])]
+    out = panel.agg(*aggs).selectExpr(f"stack({len(items)}, {', '.join(items)}) as (column_a, column_b, pairs, corr)")
     return out.select("column_a", "column_b", F.col("pairs").cast("bigint"),
                       F.when(F.col("pairs") >= 2, F.col("corr")).alias("corr"))
 

@@ -93,6 +93,15 @@ def test_level_coverage_and_target_trajectory(panel, rows):
         assert _near(r.mean_target, x.mean()) and _near(r.null_percent, 100 * x.isna().mean())
 
 
+def test_the_correlation_matrix_aggregates_its_rows_once(spark):
+    numbers = spark.createDataFrame([(1.0, 2.0, None), (2.0, 4.5, 1.0), (4.0, 5.0, 1.0)], "a double, b double, c double")
+    matrix = profile.correlation_matrix(numbers, ["a", "b", "c"])
+    assert matrix._jdf.queryExecution().optimizedPlan().toString().count("Aggregate") == 1
+    found = _by(matrix, "column_a", "column_b")
+    assert len(found) == 9 and found["a", "b"]["corr"] == found["b", "a"]["corr"] == pytest.approx(np.corrcoef([1, 2, 4], [2, 4.5, 5])[0, 1])
+    assert found["c", "a"]["pairs"] == 2 and found["c", "a"]["corr"] is None
+
+
 def test_correlations_trend_and_attainment(panel, rows):
     for (a, b), r in _by(profile.correlation_matrix(panel), "column_a", "column_b").items():
         pair = pd.DataFrame({"a": _numbers(rows, a), "b": _numbers(rows, b)}).dropna()
