@@ -21,6 +21,9 @@ from panelforge.sources.tables import table_path
 NA_TOKENS = ["", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>",
              "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null"]
 
+# Spark numbers the rows of a task in this many steps.
+ROWS_PER_TASK = 1 << 33
+
 
 @dataclass(frozen=True)
 class ManifestEntry:
@@ -100,8 +103,8 @@ def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
 def read_source(spark: SparkSession, path: str) -> DataFrame:
     """An extract as text columns.
 
-    A CSV gets a first column ``line_no``, its rows numbered in file order, and
-    its missing-value tokens become null. Parquet values are left as they are,
+    A CSV gets a first column ``line_no``, its rows numbered in file order, those
+    of a folder file after file by name; its missing-value tokens become null. Parquet values are left as they are,
     and an existing ``line_no`` stays a number.
     """
     if path.endswith(".parquet"):
@@ -109,8 +112,13 @@ def read_source(spark: SparkSession, path: str) -> DataFrame:
         return df.select(*[F.col(f"`{c}`").cast("bigint" if c == "line_no" else "string").alias(c) for c in df.columns])
     df = read_csv_text(spark, path)
     cells = [F.when(~F.col(f"`{c}`").isin(*NA_TOKENS), F.col(f"`{c}`")).alias(c) for c in df.columns]
-    # One file is one task when quoted cells may hold line breaks, so the ids rise in file order.
-    return df.select(F.monotonically_increasing_id().alias("line_no"), *cells)
+    # A file is never split when quoted cells may hold line breaks, so the lower bits of the ids rise within it.
+    within = F.monotonically_increasing_id().bitwiseAND(F.lit(ROWS_PER_TASK - 1))
+    files = sorted(df.inputFiles())
+    if len(files) < 2:
+        return df.select(within.alias("line_no"), *cells)
+    before = F.array_position(F.array(*map(F.lit, files)), F.input_file_name()) - 1
+    return df.select((before * ROWS_PER_TASK + within).alias("line_no"), *cells)
 
 
 def ingest(spark: SparkSession, sources: dict[str, str], out_root: str) -> DataFrame:

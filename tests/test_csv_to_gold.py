@@ -115,3 +115,15 @@ def test_a_copied_landing_folder_keeps_its_events(spark, scratch):
     shutil.copy(os.path.join(scratch, "part-00000.txt"), other)
     with pytest.raises(ValueError, match="no file ending"):
         landing.scan_landed_events(spark, os.path.join(scratch, "other"))
+
+
+def test_rows_of_an_extract_in_several_files_are_numbered_file_after_file(spark, scratch):
+    folder = os.path.join(scratch, "state_codes.csv")
+    os.makedirs(folder)
+    # Made-up rows. The last file is the largest, so Spark reads it first.
+    for part, rows in (("part 0", ["a,1"]), ("part 1", ["b,2", "c,3"]), ("part 2", [f"d{i:03},4" for i in range(500)])):
+        with open(os.path.join(folder, f"{part}.csv"), "w", encoding="utf-8") as out:
+            out.write("\n".join(["sigla,nome", *rows]) + "\n")
+    read = bronze.read_source(spark, folder)
+    assert [r["sigla"] for r in read.orderBy("line_no").collect()] == ["a", "b", "c", *[f"d{i:03}" for i in range(500)]]
+    assert read.select("line_no").distinct().count() == 503
